@@ -38,13 +38,16 @@ class ClusteringError(ValueError):
     """The customer table cannot be clustered as requested."""
 
 
-def cluster_features(feat: DataFrame, features: Sequence[str] = PROFILE_FEATURES) -> DataFrame:
+def cluster_features(
+    feat: DataFrame, features: Sequence[str] = PROFILE_FEATURES, carry: Sequence[str] = ()
+) -> DataFrame:
     """``z_<feature>`` = standardized ``ln(1 + max(x, 0))`` over all customers.
 
     The population deviation is used; a constant column is only centred.
+    Columns named in ``carry`` (such as a cluster label) are passed through.
     """
     logs = feat.select(
-        "customer_id", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in features]
+        "customer_id", *carry, *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in features]
     )
     stats = logs.agg(*[F.avg(c).alias(f"m_{c}") for c in features], *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
     cols = []
@@ -52,7 +55,7 @@ def cluster_features(feat: DataFrame, features: Sequence[str] = PROFILE_FEATURES
         mean, sd = stats[f"m_{c}"] or 0.0, stats[f"s_{c}"] or 0.0
         z = (F.col(c) - F.lit(mean)) / F.lit(sd) if sd > 0 else F.col(c) - F.lit(mean)
         cols.append(z.cast("double").alias(f"z_{c}"))
-    return logs.select("customer_id", *cols)
+    return logs.select("customer_id", *cols, *carry)
 
 
 def _nearest(cols: Sequence[str], centers: np.ndarray):
@@ -205,7 +208,15 @@ def silhouette_samples(
     )
     partners = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = pts.select(F.col("_blk").alias("_i"), partners.alias("_j"), "customer_id", "lbl", *cols)
-    right = pts.select(partners.alias("_i"), F.col("_blk").alias("_j"), "customer_id", "lbl", *cols)
+    # The right side gets its own column names so that the two sides of the
+    # cogroup never share attributes, even when both come from one relation.
+    rcols = [f"r_{c}" for c in cols]
+    right = pts.select(
+        partners.alias("_i"),
+        F.col("_blk").alias("_j"),
+        F.col("lbl").alias("r_lbl"),
+        *[F.col(c).alias(rc) for c, rc in zip(cols, rcols)],
+    )
 
     distance_sums = distance_kernel()
 
@@ -213,7 +224,7 @@ def silhouette_samples(
         if lpdf.empty or rpdf.empty:
             return pd.DataFrame({"customer_id": [], "own": [], "label": [], "dsum": [], "cnt": []})
         sums, counts = distance_sums(
-            lpdf[cols].to_numpy(float), rpdf[cols].to_numpy(float), rpdf["lbl"].to_numpy(int), k
+            lpdf[cols].to_numpy(float), rpdf[rcols].to_numpy(float), rpdf["r_lbl"].to_numpy(int), k
         )
         present = np.nonzero(counts)[0]
         m = len(lpdf)

@@ -54,7 +54,7 @@ def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     if fmt != "csv":
         raise ValueError(f"unsupported ledger format {fmt!r}")
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    raw = raw.toDF(*[c.strip().lstrip("﻿").strip() for c in raw.columns])
+    raw = raw.toDF(*[c.strip().lstrip("\ufeff").strip() for c in raw.columns])
     return raw.select(
         F.col("InvoiceNo").alias("invoice_no"),
         F.col("StockCode").alias("stock_code"),
