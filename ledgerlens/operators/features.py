@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import elapsed_days_floor
+from ledgerlens.functions.expressions import elapsed_days_floor, money_sum
 from ledgerlens.operators.cleaning import CLEAN_LINES_CTE
 
 
@@ -38,15 +38,25 @@ def latest_line_ts(tx: DataFrame):
     return tx.agg(F.max("invoice_ts").alias("m")).first()["m"]
 
 
-def order_rollup(tx: DataFrame) -> DataFrame:
-    """One row per (customer, invoice): earliest line time, value and units."""
+def _orders(tx: DataFrame) -> DataFrame:
+    """Orders with their value kept as an exact decimal (``_value``)."""
     return tx.groupBy("customer_id", "invoice_no").agg(
         F.min("invoice_ts").alias("order_ts"),
-        F.sum("revenue").cast("double").alias("order_value"),
+        money_sum("revenue").alias("_value"),
         F.sum("quantity").cast("bigint").alias("items"),
     )
 
 
+def order_rollup(tx: DataFrame) -> DataFrame:
+    """One row per (customer, invoice): earliest line time, value and units.
+
+    Values are summed as decimals, so they do not depend on the order in
+    which lines meet.
+    """
+    o = _orders(tx)
+    return o.select("customer_id", "invoice_no", "order_ts", F.col("_value").cast("double").alias("order_value"), "items")
+
+
 def orders_with_gaps(orders: DataFrame) -> DataFrame:
     """Orders plus ``gap_days``: floored days since the customer's previous order.
 
@@ -86,12 +96,12 @@ def customer_features(tx: DataFrame, end_date=None) -> DataFrame:
         end = end_date
     else:
         end = ntz_literal(end_date)
-    og = orders_with_gaps(order_rollup(tx))
+    og = orders_with_gaps(_orders(tx))
     agg = og.groupBy("customer_id").agg(
         F.max("order_ts").alias("last_purchase"),
         F.min("order_ts").alias("first_purchase"),
         F.count("*").cast("bigint").alias("frequency"),
-        F.sum("order_value").cast("double").alias("monetary"),
+        F.sum("_value").cast("double").alias("monetary"),
         F.sum("items").cast("bigint").alias("total_items"),
         F.avg("gap_days").cast("double").alias("avg_days_between_orders"),
     )
@@ -112,7 +122,8 @@ def customer_features(tx: DataFrame, end_date=None) -> DataFrame:
 # Reference SQL (DuckDB). Days are floored elapsed microseconds / 86400e6.
 ORDERS_CTE = """orders AS (
   SELECT customer_id, invoice_no, min(invoice_ts) AS order_ts,
-         CAST(sum(revenue) AS DOUBLE) AS order_value, CAST(sum(quantity) AS BIGINT) AS items
+         CAST(sum(CAST(revenue AS DECIMAL(38,6))) AS DOUBLE) AS order_value, CAST(sum(quantity) AS BIGINT) AS items,
+         sum(CAST(revenue AS DECIMAL(38,6))) AS value_dec
   FROM clean GROUP BY customer_id, invoice_no
 )"""
 
@@ -126,9 +137,9 @@ GAPS_CTE = """gaps AS (
 def features_cte(end_expr: str = "(SELECT max(invoice_ts) FROM clean) + INTERVAL 1 DAY", name: str = "feat") -> str:
     return f"""{name} AS (
   SELECT customer_id, max(order_ts) AS last_purchase, min(order_ts) AS first_purchase,
-         count(*) AS frequency, CAST(sum(order_value) AS DOUBLE) AS monetary,
+         count(*) AS frequency, CAST(sum(value_dec) AS DOUBLE) AS monetary,
          CAST(sum(items) AS BIGINT) AS total_items,
-         CAST(sum(order_value) AS DOUBLE) / count(*) AS avg_order_value,
+         CAST(sum(value_dec) AS DOUBLE) / count(*) AS avg_order_value,
          CAST(floor((epoch_us({end_expr}) - epoch_us(max(order_ts))) / 86400000000.0) AS BIGINT) AS recency,
          CAST(floor((epoch_us(max(order_ts)) - epoch_us(min(order_ts))) / 86400000000.0) AS BIGINT) AS customer_lifetime_days,
          avg(gap_days) AS avg_days_between_orders
@@ -138,7 +149,9 @@ def features_cte(end_expr: str = "(SELECT max(invoice_ts) FROM clean) + INTERVAL
 
 FEATURES_CTES = f"{CLEAN_LINES_CTE}, {ORDERS_CTE}, {GAPS_CTE}, {features_cte()}"
 
-ORDER_ROLLUP_SQL = f"WITH {CLEAN_LINES_CTE}, {ORDERS_CTE} SELECT * FROM orders"
+ORDER_ROLLUP_SQL = (
+    f"WITH {CLEAN_LINES_CTE}, {ORDERS_CTE} SELECT customer_id, invoice_no, order_ts, order_value, items FROM orders"
+)
 ORDER_GAPS_SQL = (
     f"WITH {CLEAN_LINES_CTE}, {ORDERS_CTE}, {GAPS_CTE} "
     "SELECT customer_id, invoice_no, order_ts, gap_days FROM gaps"

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import money_sum, round_half_up, safe_ratio
+from ledgerlens.functions.expressions import money_sum, round_half_up, rounded_money_sum, safe_ratio
 from ledgerlens.functions.histogram import cap_at_quantile, histogram, histogram_sql, to_long
 from ledgerlens.functions.ordering import exact_quantiles, with_positions
 from ledgerlens.operators.cleaning import CLEAN_LINES_CTE
@@ -315,7 +315,7 @@ def cluster_profile(clusters: DataFrame, digits: int = 2) -> DataFrame:
         round_half_up(F.avg("frequency"), digits).alias("avg_frequency"),
         round_half_up(F.avg("monetary"), digits).alias("avg_monetary"),
         round_half_up(F.avg("avg_order_value"), digits).alias("avg_aov"),
-        round_half_up(F.sum("monetary"), digits).alias("total_revenue"),
+        rounded_money_sum("monetary", digits).alias("total_revenue"),
     )
     everything = Window.partitionBy()  # k rows
     return per.select(

@@ -155,7 +155,7 @@ def segment_profile(rfm: DataFrame, digits: int = 2) -> DataFrame:
         round_half_up(F.avg("recency"), digits).alias("avg_recency"),
         round_half_up(F.avg("frequency"), digits).alias("avg_frequency"),
         round_half_up(F.avg("monetary"), digits).alias("avg_monetary"),
-        round_half_up(F.sum("monetary"), digits).alias("total_revenue"),
+        rounded_money_sum("monetary", digits).alias("total_revenue"),
     )
     everything = Window.partitionBy()
     return per.withColumn(
@@ -265,7 +265,7 @@ FROM per"""
 SEGMENT_PROFILE_SQL = f"""WITH {RFM_CTES}, {SEGMENTS_CTE},
 per AS (SELECT segment, count(*) AS customers, round(avg(recency), 2) AS avg_recency,
                round(avg(frequency), 2) AS avg_frequency, round(avg(monetary), 2) AS avg_monetary,
-               round(sum(monetary), 2) AS total_revenue FROM seg GROUP BY segment)
+               CAST(round(sum(CAST(monetary AS DECIMAL(38,6))), 2) AS DOUBLE) AS total_revenue FROM seg GROUP BY segment)
 SELECT *, round(100.0 * total_revenue / sum(total_revenue) OVER (), 1) AS pct_revenue FROM per"""
 
 SEGMENT_RADAR_SQL = f"""WITH {RFM_CTES}, {SEGMENTS_CTE},

@@ -1,7 +1,7 @@
 """The two end-to-end jobs: the retail batch and the temporal churn job.
 
 Each run writes its tables into a new folder under the output root and, once
-everything is written, appends one row to ``<root>/_runs`` naming that folder.
+everything is written, appends one row to ``<root>/runs_log`` naming that folder.
 Readers follow the latest row, so a run either replaces the published results
 as a whole or, if it stops part way, leaves them untouched; a rerun on the same
 input writes the same tables again.
@@ -70,12 +70,12 @@ def new_run(root: str) -> RunFolder:
 def publish(spark: SparkSession, run: RunFolder, job: str) -> None:
     spark.createDataFrame(
         [(job, run.run_id, run.path, dt.datetime.now())], "job string, run_id string, path string, finished_at timestamp"
-    ).coalesce(1).write.mode("append").parquet(f"{run.root.rstrip('/')}/_runs")
+    ).coalesce(1).write.mode("append").parquet(f"{run.root.rstrip('/')}/runs_log")
 
 
 def latest_run(spark: SparkSession, root: str, job: str) -> str | None:
     try:
-        runs = spark.read.parquet(f"{root.rstrip('/')}/_runs")
+        runs = spark.read.parquet(f"{root.rstrip('/')}/runs_log")
     except Exception:
         return None
     row = runs.filter(F.col("job") == job).orderBy(F.desc("finished_at")).first()

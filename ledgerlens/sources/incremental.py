@@ -10,12 +10,12 @@ Layout under the table root:
 * ``lines/`` - the clean table, partitioned by trade month. A line's repeats
   share its trade time, so checking a load against the table only reads the
   trade months that the load touches.
-* ``_loads/`` - one row per completed load date. It is appended after the
+* ``loads_log/`` - one row per completed load date. It is appended after the
   lines of a load were written, and a load is idempotent (lines already in
   the table are skipped), so a stop at any point followed by a restart ends
   with the same table and no load applied twice or skipped.
 * ``features/`` - versions of the customer feature table, each in a fresh
-  folder, and ``features/_versions`` naming the current one.
+  folder, and ``features/versions_log`` naming the current one.
 
 When several loads are pending they can be applied in one commit; each line
 still gets the earliest load date among them, which is what applying them one
@@ -55,7 +55,7 @@ class IncrementalLedger:
         self.spark = spark
         self.root = root.rstrip("/")
         self.lines_path = f"{self.root}/lines"
-        self.loads_path = f"{self.root}/_loads"
+        self.loads_path = f"{self.root}/loads_log"
 
     # -- state -------------------------------------------------------------------------
     def completed_loads(self) -> set[dt.date]:
@@ -127,7 +127,7 @@ class FeatureTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/") + "/features"
-        self.versions_path = f"{self.root}/_versions"
+        self.versions_path = f"{self.root}/versions_log"
 
     def current_path(self) -> str | None:
         log = _read_or_none(self.spark, self.versions_path)
