@@ -137,3 +137,16 @@ def count_below(value: Column | str, thresholds: list[float], rel_tol: float = 1
         below = (tl < v) & (F.abs(v - tl) > F.lit(rel_tol) * F.greatest(F.abs(tl), F.abs(v)))
         total = total + F.coalesce(below, F.lit(False)).cast("int")
     return total
+
+
+def compute_once(df, **columns: Column):
+    """Add columns through a one-row generator so each is evaluated once.
+
+    The optimizer may push a filter below a projection by copying the
+    projected expression into the filter; for costly expressions (regex field
+    splitting, JSON parsing) referenced by many checks that evaluates them
+    many times per row. Filters cannot be pushed below a generator's outputs,
+    so columns produced this way are computed exactly once.
+    """
+    packed = F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))
+    return df.select("*", F.inline(packed))

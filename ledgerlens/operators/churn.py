@@ -196,18 +196,23 @@ def _weights(rows: DataFrame) -> dict[int, float]:
 class ForestSettings:
     num_trees: int = 250
     max_depth: int = 20
-    max_bins: int = 64
+    max_bins: int = 32
     seed: int = 42
+    # Memory for node statistics per pass over the data; more memory lets one
+    # pass grow more nodes of the 250 trees at once.
+    max_memory_mb: int = 1024
 
 
-def fit_churn_model(rows: DataFrame, kind: str, forest: ForestSettings | None = None) -> PipelineModel:
+def fit_churn_model(
+    rows: DataFrame, kind: str, forest: ForestSettings | None = None, prep: Preprocessing | None = None
+) -> PipelineModel:
     """Fit preprocessing and a class-weighted classifier on ``rows``.
 
     Returns a pipeline whose stages are the preprocessing transformer, the
     assembler (which records the feature order) and the fitted classifier.
     """
     weights = _weights(rows)
-    prep = fit_preprocessing(rows, standardize=(kind == LOGISTIC))
+    prep = prep or fit_preprocessing(rows, standardize=(kind == LOGISTIC))
     sql = prep.transformer()
     assembler = VectorAssembler(
         inputCols=[f"x_{c}" for c in CHURN_FEATURES], outputCol="features", handleInvalid="keep"
@@ -243,6 +248,8 @@ def fit_churn_model(rows: DataFrame, kind: str, forest: ForestSettings | None =
             seed=fs.seed,
             bootstrap=True,
             impurity="gini",
+            maxMemoryInMB=fs.max_memory_mb,
+            cacheNodeIds=True,
         )
     else:
         raise ValueError(f"unknown churn model {kind!r}")
@@ -352,18 +359,29 @@ class ChurnExperiment:
         self.spark = matrix.sparkSession
         self.matrix = matrix
         self.forest = forest or ForestSettings()
-        self.rows = with_split(matrix, fraction)
+        self.rows = with_split(matrix, fraction).persist()
         self.train = self.rows.filter(F.col("split") == "train").drop("split")
         self.test = self.rows.filter(F.col("split") == "test").drop("split")
         self._models: dict[str, PipelineModel] = {}
+        self._prep: dict[str, dict] = {}
         self._aucs: dict[str, float | None] = {}
         self._refit: PipelineModel | None = None
 
     def model(self, kind: str) -> PipelineModel:
         if kind not in self._models:
-            self._models[kind] = fit_churn_model(self.train, kind, self.forest)
+            self._models[kind] = fit_churn_model(self.train, kind, self.forest, self._train_prep(kind))
         return self._models[kind]
 
+    def _train_prep(self, kind: str) -> Preprocessing:
+        """Training medians are shared; the logistic model also z-scores."""
+        if "medians" not in self._prep:
+            self._prep["medians"] = training_medians(self.train)
+        medians = self._prep["medians"]
+        if kind != LOGISTIC:
+            return Preprocessing(medians)
+        means, stds = training_moments(Preprocessing(medians).apply(self.train.select(*CHURN_FEATURES)))
+        return Preprocessing(medians, means, stds)
+
     def test_scores(self, kind: str) -> DataFrame:
         return score(self.model(kind), self.test)
 

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.expressions import compute_once
+
 # Header names of the export format, in field order.
 EXPORT_HEADER = [
     "InvoiceNo",
@@ -87,9 +89,9 @@ def parse_ledger_text(text: DataFrame) -> ParsedText:
     skipped = F.col("_header_ok") & ((F.trim(F.col("_t")) == "") | _is_header(F.col("_t")))
     body = body.filter(~skipped)
 
-    body = body.withColumn("_raw", F.regexp_extract_all(F.col("_t"), F.lit(FIELD_PATTERN), 1))
+    body = compute_once(body, _raw=F.regexp_extract_all(F.col("_t"), F.lit(FIELD_PATTERN), 1))
     rebuilt = F.concat_ws(",", F.col("_raw")) == F.col("_t")
-    body = body.withColumn("_f", F.transform(F.col("_raw"), _unquote))
+    body = compute_once(body, _f=F.transform(F.col("_raw"), _unquote))
     f = [F.get(F.col("_f"), i) for i in range(8)]
     customer_digits = F.regexp_replace(f[6], "\\.0$", "")
     qty_ok = f[3].rlike(QUANTITY_PATTERN) & f[3].try_cast("bigint").isNotNull()

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.expressions import compute_once
+
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 NUMBER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -50,17 +52,38 @@ def _absent_or_null(type_name: Column) -> Column:
     return type_name.isNull() | (type_name == "VOID")
 
 
-def payload_checks(payload: Column) -> tuple[Column, Column, dict[str, Column]]:
-    """(variant, reason, typed values) for a payload column.
+KEYS = ["invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id", "country"]
+
+
+def check_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """``df`` plus ``reason`` (null when valid) and the eight typed values.
+
+    The payload is parsed once per row, and the JSON type of each key is read
+    once, however many checks use it.
+    """
+    parsed = compute_once(df, _v=F.try_parse_json(F.col(payload)))
+    v = F.col("_v")
+    typed = compute_once(
+        parsed,
+        _top=F.schema_of_variant(v),
+        _ts_text=F.try_variant_get(v, "$.invoice_ts", "string"),
+        **{f"_t_{k}": _type_of(v, k) for k in KEYS},
+    )
+    reason, values = payload_checks(F.col("_v"), F.col("_top"), F.col("_ts_text"), {k: F.col(f"_t_{k}") for k in KEYS})
+    out = typed.withColumn("reason", reason)
+    for k, c in values.items():
+        out = out.withColumn(k, c)
+    return out.drop("_v", "_top", "_ts_text", *[f"_t_{k}" for k in KEYS])
+
+
+def payload_checks(v: Column, top: Column, ts_text: Column, t: dict[str, Column]) -> tuple[Column, dict[str, Column]]:
+    """(reason, typed values) from a parsed payload and the JSON type of each key.
 
     ``reason`` is null for a valid payload.
     """
-    v = F.try_parse_json(payload)
-    t = {k: _type_of(v, k) for k in ["invoice_no", "stock_code", "description", "quantity", "invoice_ts", "unit_price", "customer_id", "country"]}
-    ts_text = F.try_variant_get(v, "$.invoice_ts", "string")
     reason = (
         F.when(v.isNull(), "invalid_json")
-        .when(~F.schema_of_variant(v).startswith("OBJECT"), "not_an_object")
+        .when(~top.startswith("OBJECT"), "not_an_object")
         .when(F.coalesce(t["invoice_no"] != "STRING", F.lit(True)), "bad_invoice_no")
         .when(F.coalesce(t["stock_code"] != "STRING", F.lit(True)), "bad_stock_code")
         .when(F.coalesce(t["country"] != "STRING", F.lit(True)), "bad_country")
@@ -92,7 +115,7 @@ def payload_checks(payload: Column) -> tuple[Column, Column, dict[str, Column]]:
         "customer_id": F.try_variant_get(v, "$.customer_id", "bigint"),
         "country": F.try_variant_get(v, "$.country", "string"),
     }
-    return v, reason, values
+    return reason, values
 
 
 def parse_till_feed(feed: DataFrame) -> ParsedFeed:
@@ -106,8 +129,7 @@ def parse_till_feed(feed: DataFrame) -> ParsedFeed:
         F.min("till_id").alias("till_id"),
         F.min("payload").alias("payload"),
     )
-    _, reason, values = payload_checks(F.col("payload"))
-    checked = msgs.withColumn("reason", reason)
+    checked = check_payloads(msgs)
     quarantine = checked.filter(F.col("reason").isNotNull()).select(
         "msg_id", "till_id", "first_received_ts", "payload", "reason"
     )
@@ -116,6 +138,6 @@ def parse_till_feed(feed: DataFrame) -> ParsedFeed:
         "msg_id",
         "till_id",
         "first_received_ts",
-        *[values[c].alias(c) for c in values],
+        *KEYS,
     )
     return ParsedFeed(rows, quarantine)

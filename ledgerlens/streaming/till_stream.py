@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import MONEY_TYPE
 from ledgerlens.operators.cleaning import line_is_sale
 from ledgerlens.schema import LEDGER_COLUMNS, TILL_FEED_SCHEMA
-from ledgerlens.sources.till_feed import payload_checks
+from ledgerlens.sources.till_feed import KEYS, check_payloads
 
 DEFAULT_REDELIVERY_WINDOW = "1 day"
 
@@ -62,10 +62,8 @@ def checked_messages(feed: DataFrame, redelivery_window: str = DEFAULT_REDELIVER
     # watermark runs on a zoned copy of them.
     arrived = feed.withColumn("_arrival", F.col("received_ts").cast("timestamp"))
     deduped = arrived.withWatermark("_arrival", redelivery_window).dropDuplicatesWithinWatermark(["msg_id"])
-    _, reason, values = payload_checks(F.col("payload"))
-    return deduped.select(
-        "msg_id", "till_id", "received_ts", "payload", reason.alias("reason"), *[values[c].alias(c) for c in values]
-    )
+    checked = check_payloads(deduped.select("msg_id", "till_id", "received_ts", "payload"))
+    return checked.select("msg_id", "till_id", "received_ts", "payload", "reason", *KEYS)
 
 
 def clean_sales(checked: DataFrame) -> DataFrame:

@@ -18,9 +18,15 @@ def tied(spark):
     return spark.createDataFrame(rows, "id long, g int, v double")
 
 
+def test_small_inputs_take_the_plain_window(tied):
+    a = with_positions(tied, [F.desc("v"), F.asc("id")], running=["v"]).select("id", "position", "running_v")
+    b = with_positions(tied, [F.desc("v"), F.asc("id")], running=["v"], in_task_limit=None).select("id", "position", "running_v")
+    assert sorted(a.collect()) == sorted(b.collect())
+
+
 def test_positions_equal_row_number(tied):
     order = [F.desc("v"), F.asc("id")]
-    got = with_positions(tied, order, running=["v"], num_ranges=7).select("id", "position", "running_v")
+    got = with_positions(tied, order, running=["v"], num_ranges=7, in_task_limit=None).select("id", "position", "running_v")
     w = Window.orderBy(*order)
     expected = tied.select(
         "id",
@@ -31,7 +37,9 @@ def test_positions_equal_row_number(tied):
 
 
 def test_grouped_positions(tied):
-    got = with_positions(tied, [F.asc("v"), F.asc("id")], group_by=["g"], num_ranges=5).select("id", "position", "group_size")
+    got = with_positions(tied, [F.asc("v"), F.asc("id")], group_by=["g"], num_ranges=5, in_task_limit=None).select(
+        "id", "position", "group_size"
+    )
     w = Window.partitionBy("g").orderBy("v", "id")
     expected = tied.select("id", F.row_number().over(w).alias("position"), F.count("*").over(Window.partitionBy("g")).alias("group_size"))
     assert sorted(got.collect()) == sorted(expected.collect())
@@ -45,9 +53,11 @@ def test_tiles_equal_ntile(spark, n):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
-def test_quantiles_equal_numpy(tied):
+@pytest.mark.parametrize("limit", [None, 10_000])
+def test_quantiles_equal_numpy(tied, limit):
     probs = [0.0, 0.2, 0.25, 0.5, 0.8, 0.95, 1.0]
-    got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(tied, ["v"], probs, group_by=["g"]).collect()}
+    result = exact_quantiles(tied, ["v"], probs, group_by=["g"], in_task_limit=limit)
+    got = {(r["g"], r["p"]): r["value"] for r in result.collect()}
     pdf = tied.toPandas()
     for g, part in pdf.groupby("g"):
         for p in probs:
