@@ -48,10 +48,18 @@ def _edge(i: Column, lo: Column, hi: Column, bins: int) -> Column:
     return i * ((hi - lo) / F.lit(float(bins))) + lo
 
 
-def histogram(long: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    """``(keys..., bin, bin_lo, bin_hi, count)`` for each key's values."""
+def histogram(
+    long: DataFrame, keys: Sequence[str], bins: int, edge_keys: Sequence[str] | None = None
+) -> DataFrame:
+    """``(keys..., bin, bin_lo, bin_hi, count)`` for each key's values.
+
+    Bin edges come from the values of each key, or, with ``edge_keys`` (a
+    subset of ``keys``), are shared by all keys with the same ``edge_keys`` so
+    that their histograms can be overlaid.
+    """
     keys = list(keys)
-    stats = long.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    edges = list(edge_keys) if edge_keys is not None else keys
+    stats = long.groupBy(*edges).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     lo, hi = F.col("_lo"), F.col("_hi")
     raw = F.floor(F.try_divide(F.col("value") - lo, hi - lo) * F.lit(float(bins))).cast("int")
     raw = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
@@ -62,13 +70,15 @@ def histogram(long: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
         .otherwise(raw)
     )
     counts = (
-        long.join(stats, on=keys)
+        long.join(stats, on=edges)
         .withColumn("bin", fixed.cast("int"))
         .groupBy(*keys, "bin")
         .agg(F.count("*").cast("bigint").alias("count"))
     )
     last = F.when(hi == lo, F.lit(0)).otherwise(F.lit(bins - 1))
-    grid = stats.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
+    present = long.select(*keys).distinct() if edges != keys else None
+    base = stats if present is None else present.join(stats, on=edges)
+    grid = base.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
     i = F.col("bin")
     grid = grid.select(
         *keys,

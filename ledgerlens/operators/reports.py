@@ -295,6 +295,18 @@ def churn_histograms(churn: DataFrame, bins: int = 40) -> DataFrame:
     return histogram(capped, ["feature", "status"], bins)
 
 
+def churn_histograms_global_cap(churn: DataFrame, bins: int = 40) -> DataFrame:
+    """Recency, frequency and spend by churn status on shared bins.
+
+    Each feature is capped at its 95th percentile over all customers, and the
+    bins span the capped values of all customers, so the active and inactive
+    histograms of a feature can be overlaid bin by bin.
+    """
+    long = to_long(churn.withColumn("status", _status()), ["recency", "frequency", "monetary"], group_by=["status"])
+    capped = cap_at_quantile(long, ["feature"], 0.95)
+    return histogram(capped, ["feature", "status"], bins, edge_keys=["feature"])
+
+
 def churn_profile(churn: DataFrame) -> DataFrame:
     return churn.groupBy(F.col("churn").cast("int").alias("churn")).agg(
         F.count("*").cast("bigint").alias("customers"),

@@ -373,6 +373,10 @@ def churn_histograms(spark, data_dir):
     return reports.churn_histograms(_stable(_churn(spark, data_dir)))
 
 
+def churn_histograms_global_cap(spark, data_dir):
+    return reports.churn_histograms_global_cap(_stable(_churn(spark, data_dir)))
+
+
 def churn_profile(spark, data_dir):
     return reports.churn_profile(_churn(spark, data_dir))
 

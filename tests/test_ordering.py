@@ -68,3 +68,19 @@ def test_quantile_of_one_value(spark):
     df = spark.createDataFrame([(3.5,)], "x double")
     (row,) = exact_quantiles(df, ["x"], [0.2, 0.8]).orderBy("p").collect()[:1]
     assert row["value"] == 3.5
+
+
+def test_shared_edge_histogram_equals_numpy(spark):
+    from ledgerlens.functions.histogram import histogram
+
+    rng = np.random.default_rng(5)
+    rows = [("f", "a" if i % 3 else "b", float(v)) for i, v in enumerate(rng.gamma(2.0, 10.0, 500))]
+    long = spark.createDataFrame(rows, "feature string, status string, value double")
+    got = histogram(long, ["feature", "status"], 40, edge_keys=["feature"]).toPandas()
+    values = np.array([r[2] for r in rows])
+    edges = np.linspace(values.min(), values.max(), 41)
+    for status in ("a", "b"):
+        part = got[got.status == status].sort_values("bin")
+        want, _ = np.histogram(np.array([r[2] for r in rows if r[1] == status]), bins=edges)
+        assert part["count"].tolist() == want.tolist()
+        assert np.allclose(part["bin_lo"], edges[:-1]) and np.allclose(part["bin_hi"], edges[1:])
