@@ -19,11 +19,17 @@ from ledgerlens.schema import LEDGER_COLUMNS
 
 
 def line_is_sale():
-    """The row rules of a clean sale line, as one boolean column."""
+    """The row rules of a clean sale line, as one filter condition.
+
+    Written as plain comparisons (null compares as unknown, which a filter
+    drops) so that the customer, price and quantity rules are pushed into the
+    Parquet scan.
+    """
     return (
         F.col("customer_id").isNotNull()
-        & positive("unit_price")
-        & positive("quantity")
+        & (F.col("unit_price") > 0)
+        & ~F.isnan("unit_price")
+        & (F.col("quantity") > 0)
         & ~is_cancellation("invoice_no")
     )
 

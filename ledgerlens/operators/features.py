@@ -88,6 +88,13 @@ def customer_features(tx: DataFrame, end_date=None) -> DataFrame:
     ``end_date`` defaults to the latest line time plus one day. Recency and
     lifetime are whole elapsed 24-hour periods; the mean gap averages gaps that
     were each floored first, and is null for one-order customers.
+
+    Orders are numbered within (customer, trade day) and reduced to one row
+    per customer and day (first and last order time, sums, and the sum and
+    count of the gaps inside the day). The gap from a day's first order back
+    to the previous trading day's last order comes from a window over that
+    small per-day table, so no step holds all orders of a customer and the
+    ledger is scanned once.
     """
     if end_date is None:
         latest = latest_line_ts(tx)
@@ -96,14 +103,30 @@ def customer_features(tx: DataFrame, end_date=None) -> DataFrame:
         end = end_date
     else:
         end = ntz_literal(end_date)
-    og = orders_with_gaps(_orders(tx))
-    agg = og.groupBy("customer_id").agg(
-        F.max("order_ts").alias("last_purchase"),
-        F.min("order_ts").alias("first_purchase"),
-        F.count("*").cast("bigint").alias("frequency"),
+    orders = _orders(tx).withColumn("_day", F.to_date("order_ts"))
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("order_ts", "invoice_no")
+    orders = orders.withColumn("_gap", elapsed_days_floor(F.lag("order_ts").over(in_day), F.col("order_ts")))
+    days = orders.groupBy("customer_id", "_day").agg(
+        F.min("order_ts").alias("_first"),
+        F.max("order_ts").alias("_last"),
+        F.count("*").alias("_orders"),
+        F.sum("_value").alias("_value"),
+        F.sum("items").alias("_items"),
+        F.sum("_gap").alias("_gap_sum"),
+        F.count("_gap").alias("_gap_n"),
+    )
+    by_day = Window.partitionBy("customer_id").orderBy("_day")
+    days = days.withColumn("_day_gap", elapsed_days_floor(F.lag("_last").over(by_day), F.col("_first")))
+    agg = days.groupBy("customer_id").agg(
+        F.max("_last").alias("last_purchase"),
+        F.min("_first").alias("first_purchase"),
+        F.sum("_orders").cast("bigint").alias("frequency"),
         F.sum("_value").cast("double").alias("monetary"),
-        F.sum("items").cast("bigint").alias("total_items"),
-        F.avg("gap_days").cast("double").alias("avg_days_between_orders"),
+        F.sum("_items").cast("bigint").alias("total_items"),
+        F.try_divide(
+            (F.coalesce(F.sum("_gap_sum"), F.lit(0)) + F.coalesce(F.sum("_day_gap"), F.lit(0))).cast("double"),
+            (F.sum("_gap_n") + F.count("_day_gap")).cast("double"),
+        ).alias("avg_days_between_orders"),
     )
     return agg.select(
         "customer_id",
