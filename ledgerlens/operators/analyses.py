@@ -26,6 +26,7 @@ from ledgerlens.functions.expressions import (
 from ledgerlens.functions.ordering import tile_of_position, with_positions
 from ledgerlens.operators.cleaning import CLEAN_LINES_CTE
 from ledgerlens.operators.features import ntz_literal
+from ledgerlens.session import materialize
 
 
 def total_revenue(tx: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def top_customers(tx: DataFrame, k: int = 20) -> DataFrame:
     ranks and the running share are computed on that small set. Tied customers
     share one rank and one cumulative value (a RANGE frame).
     """
-    per = customer_revenue(tx)
+    per = materialize(customer_revenue(tx))
     kth = per.orderBy(F.desc("revenue")).limit(k).agg(F.min("revenue")).scalar()
     grand = per.agg(F.sum(F.col("revenue").cast("decimal(38,2)"))).scalar()
     top = per.filter(F.col("revenue") >= kth)
@@ -150,12 +151,14 @@ def customer_ranking(tx: DataFrame, as_of=None, k: int = 30) -> DataFrame:
         anchor = tx.agg(F.to_timestamp_ntz(F.max(F.to_date("invoice_ts")).cast("string"))).scalar()
     else:
         anchor = ntz_literal(as_of)
-    per = tx.groupBy("customer_id").agg(
-        F.countDistinct("invoice_no").cast("bigint").alias("orders"),
-        rounded_money_sum("revenue").alias("total_revenue"),
-        rounded_money_avg("revenue").alias("avg_revenue"),
-        F.min("invoice_ts").alias("first_purchase"),
-        F.max("invoice_ts").alias("last_purchase"),
+    per = materialize(
+        tx.groupBy("customer_id").agg(
+            F.countDistinct("invoice_no").cast("bigint").alias("orders"),
+            rounded_money_sum("revenue").alias("total_revenue"),
+            rounded_money_avg("revenue").alias("avg_revenue"),
+            F.min("invoice_ts").alias("first_purchase"),
+            F.max("invoice_ts").alias("last_purchase"),
+        )
     )
     n = per.agg(F.count("*")).scalar()
     top = per.orderBy(F.desc("total_revenue"), F.asc("customer_id")).limit(k)
@@ -182,7 +185,7 @@ def hourly_pattern(tx: DataFrame) -> DataFrame:
 
 def revenue_quintiles(tx: DataFrame, n: int = 5) -> DataFrame:
     """Customers cut into n equal-count groups by rounded revenue (1 is highest)."""
-    per = customer_revenue(tx).withColumn("_rev", F.col("revenue").cast("decimal(38,2)"))
+    per = materialize(customer_revenue(tx).withColumn("_rev", F.col("revenue").cast("decimal(38,2)")))
     pos = with_positions(per, [F.desc("revenue"), F.asc("customer_id")])
     grouped = pos.withColumn("quintile", tile_of_position(F.col("position"), F.col("group_size"), n))
     per_group = grouped.groupBy("quintile").agg(

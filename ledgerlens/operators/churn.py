@@ -43,14 +43,16 @@ def churn_cutoff(tx: DataFrame, fraction: float = 0.75) -> DataFrame:
     """One row: the cutoff (midnight of the chosen trading day), its 0-based
     position among the sorted distinct trading days, and the number of days."""
     days = tx.select(F.to_date("invoice_ts").alias("day")).distinct()
-    n = days.agg(F.count("*")).scalar()
     # One row per trading day: bounded by the calendar, not the data volume.
-    ranked = days.withColumn("_pos", (F.row_number().over(Window.orderBy("day")) - 1).cast("bigint"))
-    position = F.floor(F.lit(float(fraction)) * n).cast("bigint")
-    return ranked.filter(F.col("_pos") == position).select(
+    ranked = days.select(
+        "day",
+        (F.row_number().over(Window.orderBy("day")) - 1).cast("bigint").alias("_pos"),
+        F.count("*").over(Window.partitionBy()).cast("bigint").alias("_n"),
+    )
+    return ranked.filter(F.col("_pos") == F.floor(F.lit(float(fraction)) * F.col("_n"))).select(
         F.col("day").cast("timestamp_ntz").alias("cutoff"),
         F.col("_pos").alias("position"),
-        n.cast("bigint").alias("trading_days"),
+        F.col("_n").alias("trading_days"),
     )
 
 

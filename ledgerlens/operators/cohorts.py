@@ -34,14 +34,15 @@ def cohort_sizes(tx: DataFrame) -> DataFrame:
 def cohort_retention(tx: DataFrame) -> DataFrame:
     """Active customers / cohort size by cohort month and 1-based month index."""
     cm = customer_months(tx)
-    cohorts = cm.groupBy("customer_id").agg(F.min("month").alias("_cohort"))
-    cells = (
-        cm.join(cohorts, on="customer_id")
-        .groupBy("_cohort", month_index("month", "_cohort").alias("cohort_index"))
-        .agg(F.count("*").cast("bigint").alias("active_customers"))
+    # A customer has at most one row per calendar month, so this window is
+    # small even for the largest account.
+    cm = cm.withColumn("_cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = cm.groupBy("_cohort", month_index("month", "_cohort").alias("cohort_index")).agg(
+        F.count("*").cast("bigint").alias("active_customers")
     )
-    base = cells.filter(F.col("cohort_index") == 1).select("_cohort", F.col("active_customers").alias("base"))
-    return cells.join(base, on="_cohort").select(
+    # One row per cohort and month index.
+    first = F.max(F.when(F.col("cohort_index") == 1, F.col("active_customers"))).over(Window.partitionBy("_cohort"))
+    return cells.withColumn("base", first).select(
         F.date_format("_cohort", "yyyy-MM").alias("cohort_month"),
         "cohort_index",
         "active_customers",

@@ -19,6 +19,7 @@ from ledgerlens.functions.ordering import exact_quantiles, with_positions
 from ledgerlens.operators.cleaning import CLEAN_LINES_CTE
 from ledgerlens.operators.features import FEATURES_CTES
 from ledgerlens.schema import PROFILE_FEATURES
+from ledgerlens.session import materialize
 
 # --- ledger-level dashboard figures -------------------------------------------------
 
@@ -72,7 +73,7 @@ def country_share(tx: DataFrame) -> DataFrame:
         money_sum("revenue").alias("_rev"),
         F.countDistinct("invoice_no").cast("bigint").alias("orders"),
     )
-    grand = tx.agg(money_sum("revenue")).scalar()
+    grand = F.sum("_rev").over(Window.partitionBy())  # one row per country
     return per.select(
         "country",
         F.col("_rev").cast("double").alias("revenue"),
@@ -84,13 +85,13 @@ def country_share(tx: DataFrame) -> DataFrame:
 
 def daily_activity(tx: DataFrame, window: int = 7) -> DataFrame:
     """Every calendar day between the first and last trade, with a moving average."""
-    daily = tx.groupBy(F.to_date("invoice_ts").alias("day")).agg(
-        F.countDistinct("invoice_no").cast("bigint").alias("_tx"),
-        money_sum("revenue").cast("double").alias("_rev"),
-    )
-    calendar = tx.agg(
-        F.explode(F.sequence(F.min(F.to_date("invoice_ts")), F.max(F.to_date("invoice_ts")))).alias("day")
+    daily = materialize(
+        tx.groupBy(F.to_date("invoice_ts").alias("day")).agg(
+            F.countDistinct("invoice_no").cast("bigint").alias("_tx"),
+            money_sum("revenue").cast("double").alias("_rev"),
+        )
     )
+    calendar = daily.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
     days = calendar.join(daily, on="day", how="left").select(
         "day",
         F.coalesce("_tx", F.lit(0)).cast("bigint").alias("transactions"),
@@ -105,17 +106,13 @@ def daily_activity(tx: DataFrame, window: int = 7) -> DataFrame:
 
 
 def monthly_series(tx: DataFrame) -> DataFrame:
-    monthly = tx.groupBy(F.trunc(F.to_date("invoice_ts"), "month").alias("_m")).agg(
-        money_sum("revenue").cast("double").alias("_rev")
+    monthly = materialize(
+        tx.groupBy(F.trunc(F.to_date("invoice_ts"), "month").alias("_m")).agg(
+            money_sum("revenue").cast("double").alias("_rev")
+        )
     )
-    months = tx.agg(
-        F.explode(
-            F.sequence(
-                F.trunc(F.min(F.to_date("invoice_ts")), "month"),
-                F.trunc(F.max(F.to_date("invoice_ts")), "month"),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ).alias("_m")
+    months = monthly.agg(
+        F.explode(F.sequence(F.min("_m"), F.max("_m"), F.expr("INTERVAL 1 MONTH"))).alias("_m")
     )
     return months.join(monthly, on="_m", how="left").select(
         F.last_day("_m").alias("month_end"), F.coalesce("_rev", F.lit(0.0)).cast("double").alias("revenue")
@@ -142,7 +139,7 @@ def pareto_curve(tx: DataFrame) -> DataFrame:
 
     Running sums are exact decimals, so the last row's share is exactly 1.
     """
-    per = tx.groupBy("customer_id").agg(money_sum("revenue").alias("_rev"))
+    per = materialize(tx.groupBy("customer_id").agg(money_sum("revenue").alias("_rev")))
     pos = with_positions(per, [F.desc("_rev"), F.asc("customer_id")], running=["_rev"])
     grand = per.agg(F.sum("_rev")).scalar()
     return pos.select(
@@ -164,7 +161,7 @@ def pareto_threshold(tx: DataFrame, share: float = 0.8) -> DataFrame:
 
 
 def pareto_split(tx: DataFrame, top: float = 0.2) -> DataFrame:
-    per = tx.groupBy("customer_id").agg(money_sum("revenue").alias("_rev"))
+    per = materialize(tx.groupBy("customer_id").agg(money_sum("revenue").alias("_rev")))
     pos = with_positions(per, [F.desc("_rev"), F.asc("customer_id")])
     cut = F.floor(F.lit(float(top)) * F.col("group_size"))
     grouped = pos.groupBy(F.when(F.col("position") <= cut, "top").otherwise("rest").alias("group_name")).agg(

@@ -75,3 +75,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     path, so one run never touches another run's files.
     """
     return f"{checkpoint_root(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used for small tables derived from the ledger (one row per customer,
+    day or month) that a query reads several times: the ledger is scanned and
+    shuffled once, and the plan's later uses read the checkpoint instead of
+    recomputing it. The checkpoint is reliable, so a lost executor does not
+    force a recomputation from the ledger.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
