@@ -84,7 +84,7 @@ def kmeans_fit(
     spend: DataFrame | None = None,
     cols: Sequence[str] = Z_COLUMNS,
     max_polish: int = 100,
-    parallelism: int = 4,
+    parallelism: int = 10,
 ) -> DataFrame:
     """``(customer_id, cluster)`` from the best of ``restarts`` K-means runs.
 
@@ -95,7 +95,7 @@ def kmeans_fit(
     return _renumber(labels, spend, k)
 
 
-def _kmeans_labels(zf, k, restarts, seed, max_iter, cols, max_polish, parallelism=4):
+def _kmeans_labels(zf, k, restarts, seed, max_iter, cols, max_polish, parallelism=10):
     cols = list(cols)
     checkpoint_root(zf.sparkSession)
     vec = (
@@ -333,12 +333,20 @@ def kmeans_sweep(
 ) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Inertia and exact silhouette per k, plus the labels of each clustering."""
     spark = zf.sparkSession
-    rows, labels = [], {}
-    for k in ks:
+    zf = zf.persist()
+
+    def one(k):
         lab = kmeans_fit(zf, k, restarts=restarts, seed=seed, spend=spend)
-        labels[k] = lab
-        sil = silhouette(lab).first()["silhouette"]
-        rows.append((int(k), inertia(lab), float(sil)))
+        return k, lab, inertia(lab), float(silhouette(lab).first()["silhouette"])
+
+    # Each k is an independent set of Spark jobs; running them side by side
+    # keeps the executors busy while each fit's small stages wait on the driver.
+    ks = list(ks)
+    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
+        results = list(pool.map(one, ks))
+    zf.unpersist()
+    labels = {k: lab for k, lab, _, _ in results}
+    rows = [(int(k), i, s) for k, _, i, s in results]
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double"), labels
 
 

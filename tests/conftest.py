@@ -10,13 +10,6 @@ if ROOT not in sys.path:
 # Python workers started by Spark import the package from the same folder.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH", "")] if p)
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data(scale: str) -> str:
-    return os.path.join(DATA_DIR, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from ledgerlens.session import build_session

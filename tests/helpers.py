@@ -1,11 +1,18 @@
-"""Comparison helpers shared by the tests."""
+"""Data location and comparison helpers shared by the tests."""
 
 import math
+import os
 import numbers
 
 import duckdb
 import pandas as pd
 
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
+
+def data(scale: str) -> str:
+    return os.path.join(DATA_DIR, scale)
+
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from conftest import data
-from helpers import assert_frames_match, duck
+from helpers import assert_frames_match, data, duck
 from ledgerlens.operators import analyses, churn, cleaning, cohorts, features, reports, segments
 from ledgerlens.plans import queries as q
 

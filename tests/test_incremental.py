@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data
+from helpers import data
 from ledgerlens.operators.cleaning import clean_transactions
 from ledgerlens.operators.features import customer_features
 from ledgerlens.schema import LEDGER_COLUMNS

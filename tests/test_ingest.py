@@ -7,14 +7,14 @@ import datetime as dt
 
 import pytest
 
-from conftest import data
+from helpers import data
 from ledgerlens.operators.cleaning import clean_transactions
 from ledgerlens.plans import queries as q
 from ledgerlens.schema import LEDGER_TEXT_SCHEMA, TILL_FEED_SCHEMA
 from ledgerlens.sources.ledger_text import parse_ledger_text
 from ledgerlens.sources.till_feed import parse_till_feed
 
-HEADER = "﻿ InvoiceNo ,StockCode,Description, Quantity ,InvoiceDate,UnitPrice, CustomerID ,Country"
+HEADER = "\ufeff InvoiceNo ,StockCode,Description, Quantity ,InvoiceDate,UnitPrice, CustomerID ,Country"
 GOOD = "exports/b1/ledger_2024_01.csv"
 BAD = "exports/b2/ledger_2024_01.csv"
 
