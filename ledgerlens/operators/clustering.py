@@ -328,16 +328,33 @@ def approx_silhouette(
 # --- choosing k ---------------------------------------------------------------------------
 
 
+# Above this many customers the all-pairs silhouette is replaced by the
+# anchor-sampled estimate when choosing k.
+EXACT_SILHOUETTE_LIMIT = 200_000
+
+
 def kmeans_sweep(
-    zf: DataFrame, ks: Sequence[int] = range(2, 8), restarts: int = 10, seed: int = 42, spend: DataFrame | None = None
+    zf: DataFrame,
+    ks: Sequence[int] = range(2, 8),
+    restarts: int = 10,
+    seed: int = 42,
+    spend: DataFrame | None = None,
+    exact_limit: int = EXACT_SILHOUETTE_LIMIT,
 ) -> tuple[DataFrame, dict[int, DataFrame]]:
-    """Inertia and exact silhouette per k, plus the labels of each clustering."""
+    """Inertia and silhouette per k, plus the labels of each clustering.
+
+    The silhouette is exact up to ``exact_limit`` customers (checked with a
+    count); above it, the all-pairs cost grows with the square of the
+    customer count, so the anchor-sampled estimate is used instead.
+    """
     spark = zf.sparkSession
     zf = zf.persist()
+    exact = zf.count() <= exact_limit
 
     def one(k):
         lab = kmeans_fit(zf, k, restarts=restarts, seed=seed, spend=spend)
-        return k, lab, inertia(lab), float(silhouette(lab).first()["silhouette"])
+        sil = silhouette(lab) if exact else approx_silhouette(lab)
+        return k, lab, inertia(lab), float(sil.first()["silhouette"])
 
     # Each k is an independent set of Spark jobs; running them side by side
     # keeps the executors busy while each fit's small stages wait on the driver.
@@ -356,12 +373,17 @@ def best_k(sweep_rows: list) -> int:
 
 
 def customer_clusters(
-    rfm: DataFrame, zf: DataFrame, ks: Sequence[int] = range(2, 7), restarts: int = 10, seed: int = 42
+    rfm: DataFrame,
+    zf: DataFrame,
+    ks: Sequence[int] = range(2, 7),
+    restarts: int = 10,
+    seed: int = 42,
+    exact_limit: int = EXACT_SILHOUETTE_LIMIT,
 ) -> DataFrame:
     """The RFM table plus the cluster of the best-silhouette clustering."""
     if zf.limit(2).count() < 2:
         raise ClusteringError("fewer than 2 customers")
     spend = rfm.select("customer_id", "monetary")
-    sweep, labels = kmeans_sweep(zf, ks, restarts, seed, spend)
+    sweep, labels = kmeans_sweep(zf, ks, restarts, seed, spend, exact_limit)
     k = best_k(sweep.collect())
     return rfm.join(labels[k].select("customer_id", "cluster"), on="customer_id")

@@ -33,8 +33,9 @@ from ledgerlens.sources.till_feed import parse_till_feed
 
 # Number of clusters for the single-k K-means query.
 KMEANS_K = 4
-# Nightly loads applied per commit when catching up on the whole history.
-CATCH_UP_LOADS_PER_COMMIT = 31
+# Nightly loads applied per commit when catching up on the whole history
+# (about a quarter of a year); each line still gets its earliest load date.
+CATCH_UP_LOADS_PER_COMMIT = 92
 
 
 # --- shared inputs --------------------------------------------------------------------

@@ -118,3 +118,16 @@ def test_single_class_training_is_an_error(spark):
     matrix = _planted_matrix(spark, 50).withColumn("churn", F.lit(0))
     with pytest.raises(churn.ChurnDataError):
         churn.ChurnExperiment(matrix).model(churn.LOGISTIC)
+
+
+def test_sweep_with_sampled_silhouette_picks_planted_k(spark):
+    rng = np.random.default_rng(9)
+    centers = np.array([[0] * 6, [6] * 6, [-6, 6, -6, 6, -6, 6], [6, -6, 6, -6, 6, -6]], dtype=float)
+    rows = [(i, *map(float, centers[i % 4] + rng.normal(0, 0.4, 6))) for i in range(400)]
+    zf = spark.createDataFrame(rows, ["customer_id", *clustering.Z_COLUMNS])
+    exact, _ = clustering.kmeans_sweep(zf, ks=[3, 4, 5], restarts=2)
+    sampled, _ = clustering.kmeans_sweep(zf, ks=[3, 4, 5], restarts=2, exact_limit=10)
+    assert clustering.best_k(exact.collect()) == clustering.best_k(sampled.collect()) == 4
+    e = {r["k"]: r["silhouette"] for r in exact.collect()}
+    a = {r["k"]: r["silhouette"] for r in sampled.collect()}
+    assert all(abs(e[k] - a[k]) < 0.02 for k in e)
