@@ -25,8 +25,8 @@ from ledgerlens.operators.cleaning import CLEAN_LINES_CTE
 from ledgerlens.operators.features import FEATURES_CTES, ntz_literal
 from ledgerlens.schema import FEATURE_COLUMNS, RFM_METRICS, RFM_PROBS
 
-# Score bands (inclusive) as implemented in the original scoring code. The
-# top score is 15, so "Champion" never occurs with these bands.
+# Default score bands (inclusive). Scores run from 3 to 15, so "Champion"
+# never occurs with these bands.
 CODE_BANDS = [
     (3, 7, "At Risk/Lost"),
     (8, 10, "Low Value"),
@@ -35,7 +35,7 @@ CODE_BANDS = [
     (16, 18, "Champion"),
 ]
 
-# Score bands (inclusive) as described in the project documentation.
+# Alternative score bands (inclusive) that use all five names over 3 to 15.
 DOCUMENTED_BANDS = [
     (3, 6, "At Risk/Lost"),
     (7, 9, "Low Value"),
