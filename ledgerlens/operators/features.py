@@ -66,7 +66,8 @@ def orders_with_gaps(orders: DataFrame) -> DataFrame:
     base = orders.withColumn("_day", F.to_date("order_ts"))
     in_day = Window.partitionBy("customer_id", "_day").orderBy("order_ts", "invoice_no")
     o = base.withColumn("_prev_in_day", F.lag("order_ts").over(in_day))
-    day_last = base.groupBy("customer_id", "_day").agg(F.max("order_ts").alias("_day_last"))
+    # Derived from the windowed orders, so both branches share one shuffle of them.
+    day_last = o.groupBy("customer_id", "_day").agg(F.max("order_ts").alias("_day_last"))
     by_day = Window.partitionBy("customer_id").orderBy("_day")
     day_prev = day_last.select(
         "customer_id", "_day", F.lag("_day_last").over(by_day).alias("_prev_day_last")
