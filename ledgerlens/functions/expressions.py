@@ -16,9 +16,24 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a naive (wall-clock) timestamp.
+
+    Built from the calendar date and the time of day, so the session time zone
+    (and any daylight-saving shift in it) never enters the arithmetic.
+    """
+    t = col_(ts)
+    return (
+        F.unix_date(F.to_date(t)).cast("long") * F.lit(MICROS_PER_DAY)
+        + F.hour(t).cast("long") * F.lit(3_600_000_000)
+        + F.minute(t).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    )
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from ``start`` to ``end`` (timestamp_ntz or timestamp)."""
-    return F.timestamp_diff("MICROSECOND", col_(start), col_(end))
+    """Microseconds from ``start`` to ``end`` on the wall clock."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
 
 
 def elapsed_days_floor(start: Column | str, end: Column | str) -> Column:

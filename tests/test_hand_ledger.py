@@ -166,3 +166,17 @@ def test_post_cutoff_amounts_do_not_change_features(spark, raw, tx):
     before = churn.churn_dataset(tx).select(*cols).orderBy("customer_id").collect()
     after = churn.churn_dataset(cleaning.clean_transactions(changed)).select(*cols).orderBy("customer_id").collect()
     assert before == after
+
+
+def test_elapsed_days_ignore_the_session_time_zone(spark):
+    from ledgerlens.functions.expressions import elapsed_days_floor, elapsed_days_fraction
+
+    # Across the 2024 spring-forward change in New York: still 1 day and 2 hours on the wall clock.
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 9, 23, 0), dt.datetime(2024, 3, 11, 1, 0))], "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = df.select(elapsed_days_floor("a", "b").alias("d"), elapsed_days_fraction("a", "b").alias("f")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["d"] == 1 and row["f"] == pytest.approx(26 / 24)
