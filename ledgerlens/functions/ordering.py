@@ -187,8 +187,3 @@ def exact_quantiles(
     return picked.groupBy(*keys, "p", "n").agg(
         (lo + F.first("_g") * (hi - lo)).alias("value")
     )
-
-
-def quantile_map(rows: list, key: str = "metric") -> dict:
-    """``{(metric, p): value}`` from collected :func:`exact_quantiles` rows."""
-    return {(r[key], float(r["p"])): r["value"] for r in rows}

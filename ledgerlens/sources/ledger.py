@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgerlens.schema import (
     INVOICE_LINES_SCHEMA,
     LEDGER_COLUMNS,
-    LEDGER_SCHEMA,
     LEDGER_TEXT_SCHEMA,
     TILL_FEED_SCHEMA,
 )
@@ -79,7 +78,3 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     else:
         writer.parquet(path)
     return path
-
-
-def ledger_schema():
-    return LEDGER_SCHEMA

@@ -37,20 +37,6 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 CUSTOMER_PATTERN = r"^[0-9]+(\.0)?$"
 
-PARSED_COLUMNS = [
-    "file_name",
-    "line_no",
-    "invoice_no",
-    "stock_code",
-    "description",
-    "quantity",
-    "invoice_ts",
-    "unit_price",
-    "customer_id",
-    "country",
-]
-
-
 @dataclass
 class ParsedText:
     rows: DataFrame

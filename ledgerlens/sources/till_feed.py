@@ -22,21 +22,6 @@ NUMBER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\)
 TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
-PARSED_COLUMNS = [
-    "msg_id",
-    "till_id",
-    "first_received_ts",
-    "invoice_no",
-    "stock_code",
-    "description",
-    "quantity",
-    "invoice_ts",
-    "unit_price",
-    "customer_id",
-    "country",
-]
-
-
 @dataclass
 class ParsedFeed:
     rows: DataFrame

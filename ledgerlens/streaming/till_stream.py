@@ -33,9 +33,6 @@ from ledgerlens.sources.till_feed import KEYS, check_payloads
 
 DEFAULT_REDELIVERY_WINDOW = "1 day"
 
-CLEAN_FEED_COLUMNS = ["msg_id", *LEDGER_COLUMNS, "revenue"]
-
-
 @dataclass
 class StreamPaths:
     """Output and checkpoint folders of one streaming job."""
