@@ -426,19 +426,29 @@ def cluster_histograms(spark, data_dir):
 # --- ingest -----------------------------------------------------------------------------
 
 
+def _write_parsed(parsed, root: str) -> None:
+    """Write the accepted rows and the quarantine from one parse of the input.
+
+    The checked table is kept only for the two writes; both results are read
+    back from the written files.
+    """
+    parsed.checked.persist()
+    try:
+        parsed.quarantine.write.parquet(f"{root}/quarantine")
+        parsed.rows.write.parquet(f"{root}/lines")
+    finally:
+        parsed.checked.unpersist()
+
+
 def ledger_text_ingest(spark, data_dir):
-    parsed = parse_ledger_text(read_table(spark, data_dir, "ledger_text"))
     root = new_work_dir(spark, "ledger_text_ingest")
-    parsed.quarantine.write.parquet(f"{root}/quarantine")
-    parsed.rows.write.parquet(f"{root}/lines")
+    _write_parsed(parse_ledger_text(read_table(spark, data_dir, "ledger_text")), root)
     return spark.read.parquet(f"{root}/lines")
 
 
 def till_feed_ingest(spark, data_dir):
-    parsed = parse_till_feed(read_table(spark, data_dir, "till_feed"))
     root = new_work_dir(spark, "till_feed_ingest")
-    parsed.quarantine.write.parquet(f"{root}/quarantine")
-    parsed.rows.write.parquet(f"{root}/lines")
+    _write_parsed(parse_till_feed(read_table(spark, data_dir, "till_feed")), root)
     return spark.read.parquet(f"{root}/lines")
 
 
@@ -447,12 +457,12 @@ def all_sources_clean(spark, data_dir):
     root = new_work_dir(spark, "all_sources")
     text = parse_ledger_text(read_table(spark, data_dir, "ledger_text"))
     feed = parse_till_feed(read_table(spark, data_dir, "till_feed"))
-    text.quarantine.write.parquet(f"{root}/quarantine_text")
-    feed.quarantine.write.parquet(f"{root}/quarantine_feed")
+    _write_parsed(text, f"{root}/text")
+    _write_parsed(feed, f"{root}/feed")
     stacked = (
         read_invoice_lines(spark, data_dir).select(F.lit("lines").alias("source"), *LEDGER_COLUMNS)
-        .unionByName(text.rows.select(F.lit("text").alias("source"), *LEDGER_COLUMNS))
-        .unionByName(feed.rows.select(F.lit("feed").alias("source"), *LEDGER_COLUMNS))
+        .unionByName(spark.read.parquet(f"{root}/text/lines").select(F.lit("text").alias("source"), *LEDGER_COLUMNS))
+        .unionByName(spark.read.parquet(f"{root}/feed/lines").select(F.lit("feed").alias("source"), *LEDGER_COLUMNS))
     )
     kept = stacked.filter(cleaning.line_is_sale()).dropDuplicates(["source", *LEDGER_COLUMNS])
     combined = kept.withColumn("revenue", (F.col("quantity") * F.col("unit_price")).cast("double"))

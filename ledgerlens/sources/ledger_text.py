@@ -39,8 +39,12 @@ CUSTOMER_PATTERN = r"^[0-9]+(\.0)?$"
 
 @dataclass
 class ParsedText:
+    """Typed rows, quarantined lines, and ``checked``: every line with its
+    reason (null when accepted), from which both are filtered."""
+
     rows: DataFrame
     quarantine: DataFrame
+    checked: DataFrame
 
 
 def _strip_cr(line: Column) -> Column:
@@ -110,4 +114,4 @@ def parse_ledger_text(text: DataFrame) -> ParsedText:
         F.when(f[6] == "", F.lit(None)).otherwise(customer_digits).try_cast("bigint").alias("customer_id"),
         f[7].alias("country"),
     )
-    return ParsedText(rows, quarantine)
+    return ParsedText(rows, quarantine, checked)

@@ -24,8 +24,12 @@ TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 @dataclass
 class ParsedFeed:
+    """Typed rows, quarantined messages, and ``checked``: every message with
+    its reason (null when valid), from which both are filtered."""
+
     rows: DataFrame
     quarantine: DataFrame
+    checked: DataFrame
 
 
 def _type_of(v: Column, key: str) -> Column:
@@ -125,4 +129,4 @@ def parse_till_feed(feed: DataFrame) -> ParsedFeed:
         "first_received_ts",
         *KEYS,
     )
-    return ParsedFeed(rows, quarantine)
+    return ParsedFeed(rows, quarantine, checked)
