@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import packing
+from ledgerlens.llm import packing, quality_rules, secret_scan
 from ledgerlens.llm import token_counts as counts
 from ledgerlens.sources.ledger import read_table
 
@@ -23,3 +23,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents laid out in training sequences of at most 2,048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are good enough to train on, and which rules the others break."""
+    return quality_rules.quality_verdicts(read_table(spark, data_dir, "documents"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passwords, keys or other secrets, and where."""
+    return secret_scan.secret_report(read_table(spark, data_dir, "documents"))
