@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import packing, quality_rules, secret_scan
+from ledgerlens.llm import packing, quality_rules, secret_scan, shingle_join
 from ledgerlens.llm import token_counts as counts
 from ledgerlens.sources.ledger import read_table
 
@@ -33,3 +33,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passwords, keys or other secrets, and where."""
     return secret_scan.secret_report(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other."""
+    return shingle_join.near_duplicates(read_table(spark, data_dir, "documents"))
