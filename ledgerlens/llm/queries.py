@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import packing, quality_rules, secret_scan, shingle_join
+from ledgerlens.llm import packing, quality_rules, secret_scan, shingle_join, source_mixing
 from ledgerlens.llm import token_counts as counts
 from ledgerlens.sources.ledger import read_table
 
@@ -38,3 +38,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other."""
     return shingle_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to train on, and how often, so that languages and sources have their target weight."""
+    mixed = source_mixing.mix_documents(read_table(spark, data_dir, "documents"), LANGUAGE_SHARES)
+    return mixed.select("doc_id", "mix.*")
