@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import packing, quality_rules, secret_scan, shingle_join, source_mixing
+from ledgerlens.llm import multi_index, packing, quality_rules, secret_scan, shingle_join, source_mixing, warc
 from ledgerlens.llm import token_counts as counts
+from ledgerlens.session import new_work_dir
 from ledgerlens.sources.ledger import read_table
 
 
@@ -47,3 +48,16 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to train on, and how often, so that languages and sources have their target weight."""
     mixed = source_mixing.mix_documents(read_table(spark, data_dir, "documents"), LANGUAGE_SHARES)
     return mixed.select("doc_id", "mix.*")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all web pages, storing equal pages once, and list what the archives hold."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.archived_pages(spark, folder)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return multi_index.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
