@@ -15,9 +15,8 @@ def components(edges: DataFrame) -> DataFrame:
     then its smaller ones, to the smallest neighbour. Both are grouped minima joined
     back to the edges, so a node with very many edges is combined before the shuffle and
     split by the skewed-join handling; the number of rounds grows with the logarithm
-    of the longest chain. Returns (node, component); loops only label their own node.
+    of the longest chain. Returns (node, component) for the nodes that have links.
     """
-    loops = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).filter("node is not null")
     links = edges.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     links, before = materialize(links), None
     while True:
@@ -33,4 +32,4 @@ def components(edges: DataFrame) -> DataFrame:
         links = materialize(small.union(least).distinct())
     nodes = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component"))
-    return nodes.union(roots).union(loops).groupBy("node").agg(F.min("component").alias("component"))
+    return nodes.union(roots).groupBy("node").agg(F.min("component").alias("component"))

@@ -28,21 +28,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.chunks import slices
 from ledgerlens.llm.components import components
 from ledgerlens.session import materialize
 
 SHINGLE = 5
 COLUMN_BITS = 40
 SHINGLES_PER_BLOCK = 2_000_000
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-ASCII_SPACES = str.maketrans({c: " " for c in "\t\n\x0b\x0c\r"})
-_word_hashes: dict[str, int] = {}
+_word_hashes: dict[bytes, int] = {}
 
 
 def shingle_set(text: str) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's five-word shingles; of the whole text if it is shorter."""
-    words = [w for w in text.translate(LOWER).translate(ASCII_SPACES).split(" ") if w]
-    if len(_word_hashes) > 1_000_000:
+    words = text.encode().lower().split()  # of bytes: only A-Z change, and only ASCII white space separates
+    if len(_word_hashes) > 500_000:
         _word_hashes.clear()
     for word in set(words).difference(_word_hashes):
         _word_hashes[word] = xxhash.xxh3_64_intdigest(word)
@@ -54,7 +53,8 @@ def shingle_set(text: str) -> np.ndarray:
     for k in range(width):
         mixed = (mixed ^ hashes[k : len(hashes) - width + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -79,7 +79,8 @@ def _incidence(blocks: int):
     """Cuts the matrix rows of each batch of documents into blocks of columns."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        parts = (batch.slice(a, b - a) for batch in batches for a, b in slices(batch.column(1).to_pylist()))
+        for number, batch in enumerate(parts):
             source = TaskContext.get().partitionId() << 24 | number
             sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
             sizes = np.array([len(s) for s in sets], dtype=np.uint64)
@@ -208,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sized = rare.filter("column is null").drop("column")
     entries = rare.filter("column is not null").select("column", "node", "n_shingles").distinct()
     first = entries.groupBy("column").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    families = components(entries.join(first, "column").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
+    families = components(entries.join(first, "column").select(F.col("node").alias("a"), F.col("first").alias("b")))
     families = families.withColumnRenamed("component", "family")
 
     members = families.join(sized.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n")), "node")
