@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import language_id, multi_index, packing, quality_rules, secret_scan, shingle_join, source_mixing, warc
+from ledgerlens.llm import hmm_scoring, language_id, multi_index, packing, quality_rules, secret_scan, shingle_join, source_mixing, warc
 from ledgerlens.llm import token_counts as counts
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.ledger import read_table
@@ -66,3 +66,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, and the spans of those that mix languages."""
     return language_id.identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of the corpus."""
+    return hmm_scoring.score_texts(read_table(spark, data_dir, "documents"))
