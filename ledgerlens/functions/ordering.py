@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 
 def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
@@ -25,17 +27,12 @@ def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-# Largest row count for which positions come from one plain window.
-IN_TASK_ORDER_LIMIT = 1_000_000
-
-
 def with_positions(
     df: DataFrame,
     order_by: Sequence[Column],
     group_by: Sequence[str] = (),
     running: Sequence[str] = (),
     num_ranges: int | None = None,
-    in_task_limit: int | None = IN_TASK_ORDER_LIMIT,
 ) -> DataFrame:
     """Add ``position`` (1-based within each group) over a total order.
 
@@ -45,23 +42,14 @@ def with_positions(
     the current one, row by row. ``group_size`` is the number of rows in the
     group.
 
-    The row count is checked first: up to ``in_task_limit`` rows a plain window
-    is cheaper than the range-partitioned plan, which is used above it.
+    The rows are written with the number of their range to the shared checkpoint
+    folder first. Range boundaries come from a sample, so the counts and the rows
+    must be read from one and the same division.
     """
     group_cols = list(group_by)
-    if in_task_limit and df.count() <= in_task_limit:
-        w = Window.partitionBy(*group_cols).orderBy(*order_by)
-        out = df.withColumn("position", F.row_number().over(w).cast("bigint")).withColumn(
-            "group_size", F.count("*").over(Window.partitionBy(*group_cols))
-        )
-        for r in running:
-            out = out.withColumn(
-                f"running_{r}", F.sum(F.col(r)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            )
-        return out
     sort = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_by)
     n_ranges = _num_ranges(df, num_ranges)
-    ranged = df.repartitionByRange(n_ranges, *sort).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n_ranges, *sort).withColumn("_range", F.spark_partition_id()))
 
     local_key = ["_range", *group_cols]
     w_pos = Window.partitionBy(*local_key).orderBy(*order_by)
@@ -115,18 +103,12 @@ def tile_of_position(position: Column, n: Column, tiles: int) -> Column:
     return F.when(position <= big, first).otherwise(rest).cast("int")
 
 
-# Largest number of values per group for which the exact ``percentile``
-# aggregate is used; it keeps every distinct value of a group in one task.
-IN_TASK_QUANTILE_LIMIT = 2_000_000
-
-
 def exact_quantiles(
     df: DataFrame,
     value_cols: Sequence[str],
     probs: Sequence[float],
     group_by: Sequence[str] = (),
     num_ranges: int | None = None,
-    in_task_limit: int | None = IN_TASK_QUANTILE_LIMIT,
 ) -> DataFrame:
     """Linearly interpolated quantiles of several columns, computed exactly.
 
@@ -134,10 +116,8 @@ def exact_quantiles(
     ``v_j + g * (v_(j+1) - v_j)`` with ``j + g = p * (n - 1)``. Returns one row
     per group, column (``metric``) and ``p`` with ``value`` and ``n``.
 
-    The size of the largest group is checked first. Up to ``in_task_limit``
-    values the exact ``percentile`` aggregate is used (one task per group holds
-    its values); above it, positions come from :func:`with_positions`, so no
-    single task has to hold a whole group.
+    Equal values are counted before they are ordered, so a value that many rows
+    share is one row, and no task has to hold a whole group.
     """
     group_cols = list(group_by)
     pairs = F.explode(
@@ -154,36 +134,19 @@ def exact_quantiles(
         .filter(F.col("value").isNotNull() & ~F.isnan("value"))
     )
     keys = [*group_cols, "metric"]
-    if in_task_limit:
-        largest = long.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest <= in_task_limit:
-            prob_list = [float(p) for p in probs]
-            agg = long.groupBy(*keys).agg(
-                F.percentile("value", prob_list).alias("_q"), F.count("*").alias("n")
-            )
-            return agg.select(
-                *keys,
-                F.posexplode("_q").alias("_i", "value"),
-                "n",
-            ).select(
-                *keys,
-                F.element_at(F.array(*[F.lit(p) for p in prob_list]), F.col("_i") + 1).alias("p"),
-                "n",
-                "value",
-            )
-    pos = with_positions(long, [F.col("value").asc()], group_by=keys, num_ranges=num_ranges)
-    sizes = pos.groupBy(*keys).agg(F.max("group_size").alias("n"))
+    counted = long.groupBy(*keys, "value").agg(F.count("*").alias("_c"))
+    pos = with_positions(counted, [F.col("value").asc()], group_by=keys, running=["_c"], num_ranges=num_ranges)
+    sizes = pos.groupBy(*keys).agg(F.max("running__c").alias("n"))
     h = F.col("p") * (F.col("n") - 1)
     targets = (
         sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
         .withColumn("_j", F.floor(h).cast("bigint"))
         .withColumn("_g", h - F.col("_j"))
         .withColumn("_which", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("position", F.least(F.col("_j") + 1 + F.col("_which"), F.col("n")))
+        .withColumn("_at", F.least(F.col("_j") + 1 + F.col("_which"), F.col("n")))
     )
-    picked = pos.select(*keys, "position", "value").join(targets, on=[*keys, "position"])
+    reached = F.col("_at").between(F.col("running__c") - F.col("_c") + 1, F.col("running__c"))
+    picked = pos.select(*keys, "value", "_c", "running__c").join(targets, on=keys).filter(reached)
     lo = F.max(F.when(F.col("_which") == 0, F.col("value")))
     hi = F.max(F.when(F.col("_which") == 1, F.col("value")))
-    return picked.groupBy(*keys, "p", "n").agg(
-        (lo + F.first("_g") * (hi - lo)).alias("value")
-    )
+    return picked.groupBy(*keys, "p", "n").agg((lo + F.first("_g") * (hi - lo)).alias("value"))

@@ -18,15 +18,19 @@ def tied(spark):
     return spark.createDataFrame(rows, "id long, g int, v double")
 
 
-def test_small_inputs_take_the_plain_window(tied):
-    a = with_positions(tied, [F.desc("v"), F.asc("id")], running=["v"]).select("id", "position", "running_v")
-    b = with_positions(tied, [F.desc("v"), F.asc("id")], running=["v"], in_task_limit=None).select("id", "position", "running_v")
-    assert sorted(a.collect()) == sorted(b.collect())
+@pytest.fixture(params=[None, "2"], autouse=True)
+def range_sample(spark, request):
+    """Runs each test also with range boundaries from so small a sample that two divisions would differ."""
+    key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    if request.param:
+        spark.conf.set(key, request.param)
+    yield
+    spark.conf.unset(key)
 
 
 def test_positions_equal_row_number(tied):
     order = [F.desc("v"), F.asc("id")]
-    got = with_positions(tied, order, running=["v"], num_ranges=7, in_task_limit=None).select("id", "position", "running_v")
+    got = with_positions(tied, order, running=["v"], num_ranges=7).select("id", "position", "running_v")
     w = Window.orderBy(*order)
     expected = tied.select(
         "id",
@@ -37,7 +41,7 @@ def test_positions_equal_row_number(tied):
 
 
 def test_grouped_positions(tied):
-    got = with_positions(tied, [F.asc("v"), F.asc("id")], group_by=["g"], num_ranges=5, in_task_limit=None).select(
+    got = with_positions(tied, [F.asc("v"), F.asc("id")], group_by=["g"], num_ranges=5).select(
         "id", "position", "group_size"
     )
     w = Window.partitionBy("g").orderBy("v", "id")
@@ -53,10 +57,9 @@ def test_tiles_equal_ntile(spark, n):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("limit", [None, 10_000])
-def test_quantiles_equal_numpy(tied, limit):
+def test_quantiles_equal_numpy(tied):
     probs = [0.0, 0.2, 0.25, 0.5, 0.8, 0.95, 1.0]
-    result = exact_quantiles(tied, ["v"], probs, group_by=["g"], in_task_limit=limit)
+    result = exact_quantiles(tied, ["v"], probs, group_by=["g"])
     got = {(r["g"], r["p"]): r["value"] for r in result.collect()}
     pdf = tied.toPandas()
     for g, part in pdf.groupby("g"):
