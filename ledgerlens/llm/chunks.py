@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 SPACE_IN_RUN = re.compile(r"\s \s|\s \Z")
 BOUNDARY = re.compile(r"(?<=\S)(?= )|(?= \S)")
 LONGEST_KEPT = 64
-MOST_KEPT = 1_000_000
+MOST_KEPT = 250_000
 
 
 def special_tokens(tokenizer_json: str) -> dict[str, int]:
@@ -60,16 +63,23 @@ class ChunkTable:
                 del self.known[chunk]
 
 
-def slices(texts: list[str], characters: int = 4_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` that together hold about ``characters`` at most, one text at least."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > characters:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+def slices(lengths: Iterable[int], most: int = 4_000_000) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of these lengths that together hold ``most`` characters or bytes, one text at least."""
+    start = size = end = 0
+    for end, length in enumerate(lengths, 1):
+        if end - 1 > start and size + length > most:
+            yield start, end - 1
+            start, size = end - 1, 0
+        size += length
+    if end > start:
+        yield start, end
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], text_column: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that only some megabytes of text become Python strings at a time."""
+    for batch in batches:
+        for start, end in slices(pc.binary_length(batch.column(text_column)).to_pylist()):
+            yield batch.slice(start, end - start)
 
 
 def segments(text: str, special: dict[str, int]) -> list[str]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.chunks import ChunkTable, segments, slices, special_tokens
+from ledgerlens.llm.chunks import ChunkTable, segments, small_batches, special_tokens
 from ledgerlens.session import materialize
 
 SEPARATOR = np.array([0], dtype="<u4").tobytes()
@@ -58,11 +58,10 @@ class Encoder:
         return out
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start, end in slices(texts):
-            cut = [segments(t, self.special) for t in texts[start:end]]
-            coded = map(b"".join, self.table.values([s for parts in cut for s in parts[::2]]))
-            for parts in cut:
-                yield b"".join(self.special[p] if i % 2 else next(coded) for i, p in enumerate(parts))
+        cut = [segments(t, self.special) for t in texts]
+        coded = map(b"".join, self.table.values([s for parts in cut for s in parts[::2]]))
+        for parts in cut:
+            yield b"".join(self.special[p] if i % 2 else next(coded) for i, p in enumerate(parts))
 
 
 def _encoder(source: str) -> Encoder:
@@ -89,7 +88,7 @@ def tokenized_pieces(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, out = batch.column(1).to_pylist(), []
             for row, ids in enumerate(encoder.encode(texts)):
                 ids += SEPARATOR
@@ -168,7 +167,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, nearly_full: float = 0.
     given = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
     given = given.withColumn("offset", F.lit(0).cast("long")).withColumn("filled", F.lit(0).cast("long"))
     pack, schema = _pack_partition(capacity), given.schema
-    packed = materialize(given.mapInArrow(pack, schema))
+    # Written first, so that a task does not run the workers of both steps at once.
+    packed = materialize(materialize(given).mapInArrow(pack, schema))
     done, before = [], None
     while True:
         is_open = F.col("filled") < nearly_full * capacity

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.chunks import slices
+from ledgerlens.llm.chunks import small_batches
 from ledgerlens.llm.components import components
 from ledgerlens.session import materialize
 
@@ -41,7 +41,7 @@ _word_hashes: dict[bytes, int] = {}
 def shingle_set(text: str) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's five-word shingles; of the whole text if it is shorter."""
     words = text.encode().lower().split()  # of bytes: only A-Z change, and only ASCII white space separates
-    if len(_word_hashes) > 500_000:
+    if len(_word_hashes) > 150_000:
         _word_hashes.clear()
     for word in set(words).difference(_word_hashes):
         _word_hashes[word] = xxhash.xxh3_64_intdigest(word)
@@ -79,8 +79,7 @@ def _incidence(blocks: int):
     """Cuts the matrix rows of each batch of documents into blocks of columns."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(a, b - a) for batch in batches for a, b in slices(batch.column(1).to_pylist()))
-        for number, batch in enumerate(parts):
+        for number, batch in enumerate(small_batches(batches)):
             source = TaskContext.get().partitionId() << 24 | number
             sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
             sizes = np.array([len(s) for s in sets], dtype=np.uint64)
@@ -200,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), text)
     named = given.filter("doc_id is not null")
-    blocks = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = 2 * max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = "block int, source long, header boolean, a binary, b binary, c binary"
     matrix = named.mapInArrow(_incidence(blocks), schema).repartition(blocks, "block")
     shared = matrix.mapInArrow(_shared_columns, schema).repartition(blocks, "source")

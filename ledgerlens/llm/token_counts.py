@@ -122,7 +122,7 @@ class TokenCounter:
 
     def count(self, texts: list[str]) -> list[int]:
         out = []
-        for start, end in slices(texts):
+        for start, end in slices(map(len, texts)):
             cut = [segments(t, self.special) for t in texts[start:end]]
             sums = map(sum, self.table.values([s for parts in cut for s in parts[::2]]))
             out += [len(parts) // 2 + sum(next(sums) for _ in parts[::2]) for parts in cut]
