@@ -6,9 +6,11 @@ and column projection and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cleaning import clean_transactions
 from ledgerlens.schema import (
     INVOICE_LINES_SCHEMA,
     LEDGER_COLUMNS,
@@ -39,6 +41,26 @@ def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that a job fills over time: no rows while its folder is missing.
+
+    Every other read error is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Name the ledger for SQL users: ``invoice_lines`` as landed, ``transactions`` cleaned."""
+    raw = read_invoice_lines(spark, data_dir)
+    raw.createOrReplaceTempView("invoice_lines")
+    clean_transactions(raw).createOrReplaceTempView("transactions")
+
+
 def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Load a raw ledger from a Parquet folder or from headed CSV files.
 

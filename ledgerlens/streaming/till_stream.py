@@ -1,49 +1,45 @@
 """Structured Streaming over the till feed.
 
 The feed is read from a landing folder of Parquet files carrying
-(msg_id, till_id, received_ts, payload), oldest files first. A message may be
-delivered again seconds to hours later; redeliveries are dropped with
-``dropDuplicatesWithinWatermark`` on msg_id, with a watermark on the arrival
-time, so the de-duplication state only covers the redelivery window instead of
-every message ever seen. Lateness relative to the trade time does not matter:
-a message weeks late is still a new message and is counted on its trading day.
-
-* :func:`stream_feed_clean` appends clean sale lines (and, in a second query,
-  quarantined messages) to Parquet file sinks. The file sink's commit log and
-  the checkpoint give exactly-once output across stops and restarts.
-* :func:`stream_daily_revenue` and :func:`stream_customer_totals` keep small
-  per-key partial aggregates, written by ``foreachBatch`` and tagged with the
-  micro-batch id. A batch that is replayed after a failure writes the same rows
-  under the same id, and readers collapse them, so every message counts once.
-  Readers then fold the partials into the daily or per-customer totals; late
-  messages simply add partials to an earlier day.
+(msg_id, till_id, received_ts, payload). Files may land in any order, and a
+message may be delivered again at any later time; every message counts once, on
+its trading day.
+
+Each job appends the sale lines of a micro-batch to a clean table partitioned by
+trade month. A message delivered again has the same payload and so the same trade
+month: an anti-join on msg_id with the months that the batch touches drops it, and
+no state has to be kept for every message ever seen. Messages that can't be parsed
+go to a quarantine table with a reason, once each.
+
+:func:`stream_daily_revenue` and :func:`stream_customer_totals` also write partial
+totals of each batch's new lines, tagged with the batch id. Readers fold them;
+late messages simply add partials to an earlier day. A batch that is replayed
+after a failure finds the same new lines (lines of its own id don't count as
+known), appends only those missing from the clean table, and writes the same
+partials again, which readers collapse.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import MONEY_TYPE
+from ledgerlens.functions.expressions import MONEY_TYPE, month_key
 from ledgerlens.operators.cleaning import line_is_sale
 from ledgerlens.schema import LEDGER_COLUMNS, TILL_FEED_SCHEMA
+from ledgerlens.sources.ledger import read_or_empty
 from ledgerlens.sources.till_feed import KEYS, check_payloads
 
-DEFAULT_REDELIVERY_WINDOW = "1 day"
-
-@dataclass
-class StreamPaths:
-    """Output and checkpoint folders of one streaming job."""
-
-    root: str
-
-    def table(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/_checkpoints/{name}"
+CLEAN_COLUMNS = ["msg_id", *LEDGER_COLUMNS, "revenue"]
+CLEAN_SCHEMA = (
+    "msg_id bigint, invoice_no string, stock_code string, description string, quantity bigint, "
+    "invoice_ts timestamp_ntz, unit_price double, customer_id bigint, country string, revenue double, "
+    "batch_id bigint, trade_month string"
+)
+QUARANTINE_COLUMNS = ["msg_id", "till_id", "received_ts", "payload", "reason"]
+QUARANTINE_SCHEMA = "msg_id bigint, till_id string, received_ts timestamp_ntz, payload string, reason string"
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,16 +49,6 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return reader.parquet(landing_dir)
 
 
-def checked_messages(feed: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """One row per message (redeliveries dropped) with parsed values and a reason."""
-    # Watermarks need a zoned timestamp; arrival times are naive, so the
-    # watermark runs on a zoned copy of them.
-    arrived = feed.withColumn("_arrival", F.col("received_ts").cast("timestamp"))
-    deduped = arrived.withWatermark("_arrival", redelivery_window).dropDuplicatesWithinWatermark(["msg_id"])
-    checked = check_payloads(deduped.select("msg_id", "till_id", "received_ts", "payload"))
-    return checked.select("msg_id", "till_id", "received_ts", "payload", "reason", *KEYS)
-
-
 def clean_sales(checked: DataFrame) -> DataFrame:
     valid = checked.filter(F.col("reason").isNull()).filter(line_is_sale())
     return valid.select(
@@ -70,115 +56,85 @@ def clean_sales(checked: DataFrame) -> DataFrame:
     )
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
+def write_batch(
+    batch: DataFrame, batch_id: int, out_root: str, on_new: Callable[[DataFrame], None] | None = None
+) -> None:
+    """Append a batch's new sale lines and new invalid messages to the tables under ``out_root``.
 
-def stream_feed_clean(
-    spark: SparkSession,
-    landing_dir: str,
-    out_root: str,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Run the cleaning stream over everything landed so far; returns the clean table.
-
-    Calling it again with the same ``out_root`` resumes from the saved
-    progress and only processes newly landed files.
+    ``on_new`` gets the new sale lines first; it gets the same ones if the batch is replayed.
     """
-    paths = StreamPaths(out_root)
-    checked = checked_messages(read_feed_stream(spark, landing_dir, max_files_per_trigger), redelivery_window)
-    clean_q = (
-        clean_sales(checked)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", paths.checkpoint("clean"))
-        .trigger(availableNow=True)
-        .start(paths.table("clean"))
-    )
-    quarantine_q = (
-        checked.filter(F.col("reason").isNotNull())
-        .select("msg_id", "till_id", "received_ts", "payload", "reason")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", paths.checkpoint("quarantine"))
-        .trigger(availableNow=True)
-        .start(paths.table("quarantine"))
-    )
-    _run(clean_q)
-    _run(quarantine_q)
-    return spark.read.schema(_clean_schema()).parquet(paths.table("clean"))
-
-
-def _clean_schema() -> str:
-    return (
-        "msg_id bigint, invoice_no string, stock_code string, description string, quantity bigint, "
-        "invoice_ts timestamp_ntz, unit_price double, customer_id bigint, country string, revenue double"
-    )
-
-
-def _partials_stream(
+    spark = batch.sparkSession
+    messages = batch.select("msg_id", "till_id", "received_ts", "payload").dropDuplicates(["msg_id"])
+    checked = check_payloads(messages).select(*QUARANTINE_COLUMNS, *KEYS).persist()
+    try:
+        sales = clean_sales(checked).withColumn("trade_month", month_key("invoice_ts"))
+        months = [r["trade_month"] for r in sales.select("trade_month").distinct().collect()]
+        if months:
+            clean = read_or_empty(spark, f"{out_root}/clean", CLEAN_SCHEMA).filter(F.col("trade_month").isin(months))
+            new = sales.join(clean.filter(F.col("batch_id") != batch_id).select("msg_id"), "msg_id", "left_anti")
+            if on_new is not None:
+                on_new(new)
+            missing = new.join(clean.filter(F.col("batch_id") == batch_id).select("msg_id"), "msg_id", "left_anti")
+            rows = missing.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "trade_month")
+            rows.write.mode("append").partitionBy("trade_month").parquet(f"{out_root}/clean")
+        known = read_or_empty(spark, f"{out_root}/quarantine", QUARANTINE_SCHEMA).select("msg_id")
+        invalid = checked.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        invalid.join(known, "msg_id", "left_anti").write.mode("append").parquet(f"{out_root}/quarantine")
+    finally:
+        checked.unpersist()
+
+
+def _run(
     spark: SparkSession,
     landing_dir: str,
     out_root: str,
-    name: str,
-    keys: list,
-    aggs: list,
-    redelivery_window: str,
     max_files_per_trigger: int | None,
-) -> str:
-    paths = StreamPaths(out_root)
-    target = paths.table(name)
-    sales = clean_sales(
-        checked_messages(read_feed_stream(spark, landing_dir, max_files_per_trigger), redelivery_window)
-    )
+    partials: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Work through everything landed since the last run with the same ``out_root``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        def write_partials(new: DataFrame) -> None:
+            tagged = partials(new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            tagged.write.mode("append").parquet(f"{out_root}/partials")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(*keys).agg(*aggs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        partial.write.mode("append").parquet(target)
+        write_batch(batch, batch_id, out_root, write_partials if partials else None)
 
     query = (
-        sales.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", paths.checkpoint(name))
+        read_feed_stream(spark, landing_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{out_root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
-    return target
+    query.awaitTermination()
 
 
-def _collapse_replays(spark: SparkSession, path: str, keys: list[str], value_aggs: dict) -> DataFrame | None:
-    """Partials with rows of a replayed batch counted once."""
-    try:
-        parts = spark.read.parquet(path)
-    except Exception:
-        return None
-    return parts.groupBy("batch_id", *keys).agg(*[fn(c).alias(c) for c, fn in value_aggs.items()])
+def stream_feed_clean(
+    spark: SparkSession, landing_dir: str, out_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the cleaning stream over everything landed so far; returns the clean table.
+
+    Calling it again with the same ``out_root`` resumes from the saved
+    progress and only processes newly landed files.
+    """
+    _run(spark, landing_dir, out_root, max_files_per_trigger)
+    return read_or_empty(spark, f"{out_root}/clean", CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 
 
 def stream_daily_revenue(
-    spark: SparkSession,
-    landing_dir: str,
-    out_root: str,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing_dir: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Daily invoices, lines, customers and revenue of the clean feed."""
-    keys = ["day", "invoice_no", "customer_id"]
-    path = _partials_stream(
-        spark,
-        landing_dir,
-        out_root,
-        "daily_partials",
-        [F.to_date("invoice_ts").alias("day"), "invoice_no", "customer_id"],
-        [F.count("*").alias("lines"), F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("revenue")],
-        redelivery_window,
-        max_files_per_trigger,
-    )
-    parts = _collapse_replays(spark, path, keys, {"lines": F.max, "revenue": F.max})
-    if parts is None:
-        return spark.createDataFrame([], "day date, invoices bigint, lines bigint, customers bigint, revenue double")
-    return parts.groupBy("day").agg(
+
+    def partials(new: DataFrame) -> DataFrame:
+        return new.groupBy(F.to_date("invoice_ts").alias("day"), "invoice_no", "customer_id").agg(
+            F.count("*").alias("lines"), F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("revenue")
+        )
+
+    _run(spark, landing_dir, out_root, max_files_per_trigger, partials)
+    schema = f"day date, invoice_no string, customer_id bigint, lines bigint, revenue {MONEY_TYPE}, batch_id bigint"
+    return read_or_empty(spark, f"{out_root}/partials", schema).distinct().groupBy("day").agg(
         F.countDistinct("invoice_no").cast("bigint").alias("invoices"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.countDistinct("customer_id").cast("bigint").alias("customers"),
@@ -187,37 +143,24 @@ def stream_daily_revenue(
 
 
 def stream_customer_totals(
-    spark: SparkSession,
-    landing_dir: str,
-    out_root: str,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing_dir: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per-customer invoices, spend, units and first and last purchase times."""
-    keys = ["customer_id", "invoice_no"]
-    path = _partials_stream(
-        spark,
-        landing_dir,
-        out_root,
-        "customer_partials",
-        keys,
-        [
+
+    def partials(new: DataFrame) -> DataFrame:
+        return new.groupBy("customer_id", "invoice_no").agg(
             F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("revenue"),
             F.sum("quantity").alias("quantity"),
             F.min("invoice_ts").alias("first_ts"),
             F.max("invoice_ts").alias("last_ts"),
-        ],
-        redelivery_window,
-        max_files_per_trigger,
-    )
-    parts = _collapse_replays(
-        spark, path, keys, {"revenue": F.max, "quantity": F.max, "first_ts": F.min, "last_ts": F.max}
-    )
-    if parts is None:
-        return spark.createDataFrame(
-            [], "customer_id bigint, frequency bigint, monetary double, total_items bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz"
         )
-    return parts.groupBy("customer_id").agg(
+
+    _run(spark, landing_dir, out_root, max_files_per_trigger, partials)
+    schema = (
+        f"customer_id bigint, invoice_no string, revenue {MONEY_TYPE}, quantity bigint, "
+        "first_ts timestamp_ntz, last_ts timestamp_ntz, batch_id bigint"
+    )
+    return read_or_empty(spark, f"{out_root}/partials", schema).distinct().groupBy("customer_id").agg(
         F.countDistinct("invoice_no").cast("bigint").alias("frequency"),
         F.sum("revenue").cast("double").alias("monetary"),
         F.sum("quantity").cast("bigint").alias("total_items"),

@@ -62,3 +62,27 @@ def test_daily_and_customer_totals(spark, feed, expected_clean, scratch):
     want_c = {r["customer_id"]: r["n"] for r in expected_clean.groupBy("customer_id").agg(F.countDistinct("invoice_no").alias("n")).collect()}
     got_c = {r["customer_id"]: r["frequency"] for r in totals.collect()}
     assert got_c == want_c
+
+
+def test_files_out_of_order_and_late_redeliveries(spark, feed, expected_clean, scratch):
+    months = months_of(feed)
+    landing = f"{scratch}/landing"
+    land(feed, landing, months[6:])
+    till_stream.stream_daily_revenue(spark, landing, f"{scratch}/daily")
+    land(feed, landing, months[:6])
+    # Made up for the test: a month of messages delivered again, ten days later.
+    again = feed.filter(F.date_format("received_ts", "yyyy-MM") == months[7])
+    again = again.withColumn("received_ts", F.expr("received_ts + interval 10 days"))
+    again.write.parquet(f"{landing}/m=again")
+    daily = till_stream.stream_daily_revenue(spark, landing, f"{scratch}/daily")
+    want = expected_clean.groupBy(F.to_date("invoice_ts").alias("day")).count()
+    assert {r["day"]: r["lines"] for r in daily.collect()} == {r["day"]: r["count"] for r in want.collect()}
+
+
+def test_replayed_batch_adds_nothing(spark, feed, expected_clean, scratch):
+    seen = []
+    for _ in range(2):
+        till_stream.write_batch(feed, 0, scratch, lambda new: seen.append(new.count()))
+    clean = spark.read.parquet(f"{scratch}/clean")
+    assert seen == [expected_clean.count()] * 2 and clean.count() == seen[0]
+    assert spark.read.parquet(f"{scratch}/quarantine").groupBy("msg_id").count().filter("count > 1").isEmpty()
