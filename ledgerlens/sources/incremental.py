@@ -28,7 +28,6 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +36,15 @@ from ledgerlens.operators.cleaning import line_is_sale
 from ledgerlens.operators.features import customer_features, ntz_literal
 from ledgerlens.schema import FEATURE_COLUMNS, LEDGER_COLUMNS
 from ledgerlens.session import checkpoint_root
+from ledgerlens.sources.ledger import read_or_empty
 
 CLEAN_WITH_LOAD = LEDGER_COLUMNS + ["revenue", "load_date"]
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+LINES_SCHEMA = (
+    "invoice_no string, stock_code string, description string, quantity bigint, invoice_ts timestamp_ntz, "
+    "unit_price double, customer_id bigint, country string, revenue double, load_date date, trade_month string"
+)
+LOADS_SCHEMA = "load_date date, committed_at timestamp"
+VERSIONS_SCHEMA = "version long, path string, through_load date"
 
 
 class IncrementalLedger:
@@ -59,17 +58,11 @@ class IncrementalLedger:
 
     # -- state -------------------------------------------------------------------------
     def completed_loads(self) -> set[dt.date]:
-        log = _read_or_none(self.spark, self.loads_path)
-        if log is None:
-            return set()
+        log = read_or_empty(self.spark, self.loads_path, LOADS_SCHEMA)
         return {r["load_date"] for r in log.select("load_date").distinct().collect()}
 
     def table(self) -> DataFrame:
-        lines = _read_or_none(self.spark, self.lines_path)
-        if lines is None:
-            schema = "invoice_no string, stock_code string, description string, quantity bigint, invoice_ts timestamp_ntz, unit_price double, customer_id bigint, country string, revenue double, load_date date"
-            return self.spark.createDataFrame([], schema)
-        return lines.select(*CLEAN_WITH_LOAD)
+        return read_or_empty(self.spark, self.lines_path, LINES_SCHEMA).select(*CLEAN_WITH_LOAD)
 
     @staticmethod
     def load_dates(raw: DataFrame) -> list[dt.date]:
@@ -82,42 +75,51 @@ class IncrementalLedger:
         return [d for d in self.load_dates(raw) if d not in done]
 
     # -- one commit ----------------------------------------------------------------------
-    def apply(self, raw: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
-        """Append the new clean lines of the given loads; returns the added rows."""
+    def apply(self, raw: DataFrame, dates: Iterable[dt.date]) -> None:
+        """Append the new clean lines of the given loads, then log the loads."""
         dates = sorted(set(dates))
-        if not dates:
-            return self.table().limit(0)
+        if dates:
+            self.write_lines(raw, dates)
+            self.log_loads(dates)
+
+    def lines_of(self, dates: Iterable[dt.date]) -> DataFrame:
+        """The table's lines that came with the given loads, whichever run wrote them."""
+        return self.table().filter(F.col("load_date").isin(list(dates)))
+
+    def write_lines(self, raw: DataFrame, dates: list[dt.date]) -> None:
+        """Append the clean lines of the given loads that the table doesn't hold yet."""
+        landed = F.col("ingest_ts")
+        since, until = ntz_literal(dates[0]), ntz_literal(dates[-1] + dt.timedelta(days=1))
         batch = (
-            raw.filter(F.to_date("ingest_ts").isin(dates))
+            raw.filter((landed >= since) & (landed < until))
+            .filter(F.to_date("ingest_ts").isin(dates))
             .filter(line_is_sale())
             .groupBy(*LEDGER_COLUMNS)
             .agg(F.min(F.to_date("ingest_ts")).alias("load_date"))
             .withColumn("revenue", (F.col("quantity") * F.col("unit_price")).cast("double"))
             .withColumn("trade_month", F.date_format("invoice_ts", "yyyy-MM"))
         )
-        existing = _read_or_none(self.spark, self.lines_path)
-        if existing is not None:
-            months = [r["trade_month"] for r in batch.select("trade_month").distinct().collect()]
-            current = existing.filter(F.col("trade_month").isin(months)).select(*LEDGER_COLUMNS, "trade_month")
-            cond = [batch[c].eqNullSafe(current[c]) for c in LEDGER_COLUMNS + ["trade_month"]]
-            batch = batch.join(current, on=cond, how="left_anti")
+        existing = read_or_empty(self.spark, self.lines_path, LINES_SCHEMA)
+        months = [r["trade_month"] for r in batch.select("trade_month").distinct().collect()]
+        current = existing.filter(F.col("trade_month").isin(months)).select(*LEDGER_COLUMNS, "trade_month")
+        cond = [batch[c].eqNullSafe(current[c]) for c in LEDGER_COLUMNS + ["trade_month"]]
+        batch = batch.join(current, on=cond, how="left_anti")
         checkpoint_root(self.spark)
         added = batch.select(*CLEAN_WITH_LOAD, "trade_month").checkpoint(eager=True)
         added.write.mode("append").partitionBy("trade_month").parquet(self.lines_path)
-        log = self.spark.createDataFrame(
-            [(d, dt.datetime.now()) for d in dates], "load_date date, committed_at timestamp"
-        )
+
+    def log_loads(self, dates: list[dt.date]) -> None:
+        log = self.spark.createDataFrame([(d, dt.datetime.now()) for d in dates], LOADS_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.loads_path)
-        return added.drop("trade_month")
 
     def run(self, raw: DataFrame, loads_per_commit: int = 1, on_commit=None) -> DataFrame:
         """Apply every pending load, oldest first; returns the whole table."""
         pending = self.pending_loads(raw)
         for i in range(0, len(pending), max(1, loads_per_commit)):
             chunk = pending[i : i + loads_per_commit]
-            added = self.apply(raw, chunk)
+            self.apply(raw, chunk)
             if on_commit is not None:
-                on_commit(chunk, added)
+                on_commit(chunk)
         return self.table()
 
 
@@ -130,24 +132,18 @@ class FeatureTable:
         self.versions_path = f"{self.root}/versions_log"
 
     def current_path(self) -> str | None:
-        log = _read_or_none(self.spark, self.versions_path)
-        if log is None:
-            return None
+        log = read_or_empty(self.spark, self.versions_path, VERSIONS_SCHEMA)
         row = log.orderBy(F.desc("version")).first()
         return row["path"] if row else None
 
     def merged_through(self) -> dt.date | None:
         """The latest load date whose lines are merged into the current version."""
-        log = _read_or_none(self.spark, self.versions_path)
-        if log is None:
-            return None
+        log = read_or_empty(self.spark, self.versions_path, VERSIONS_SCHEMA)
         row = log.orderBy(F.desc("version")).first()
         return row["through_load"] if row else None
 
     def current_version(self) -> int:
-        log = _read_or_none(self.spark, self.versions_path)
-        if log is None:
-            return 0
+        log = read_or_empty(self.spark, self.versions_path, VERSIONS_SCHEMA)
         return int(log.agg(F.max("version")).first()[0] or 0)
 
     def table(self) -> DataFrame | None:
@@ -175,7 +171,7 @@ class FeatureTable:
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         merged.select(*FEATURE_COLUMNS).write.mode("errorifexists").parquet(path)
         self.spark.createDataFrame(
-            [(version, path, through_load)], "version long, path string, through_load date"
+            [(version, path, through_load)], VERSIONS_SCHEMA
         ).coalesce(1).write.mode(
             "append"
         ).parquet(self.versions_path)
@@ -195,11 +191,11 @@ def incremental_features(spark: SparkSession, raw: DataFrame, root: str, loads_p
     through = features.merged_through()
     behind = sorted(d for d in done if through is None or d > through)
     if behind:
-        table = ledger.table()
-        features.merge(table, table.filter(F.col("load_date").isin(behind)), behind[-1])
+        features.merge(ledger.table(), ledger.lines_of(behind), behind[-1])
 
-    def on_commit(dates, added):
-        features.merge(ledger.table(), added, max(dates))
+    def on_commit(dates):
+        # Read from the table: a run that stopped before it logged a load has written some of its lines.
+        features.merge(ledger.table(), ledger.lines_of(dates), max(dates))
 
     ledger.run(raw, loads_per_commit, on_commit)
     table = features.table()

@@ -43,10 +43,8 @@ def test_restart_after_stop(spark, raw, scratch):
     for d in pending[:10]:
         ledger.apply(raw, [d])
     # A stop after writing the lines of a load but before recording it.
-    ledger_rows = raw.filter(F.to_date("ingest_ts") == F.lit(pending[10]))
-    partial = IncrementalLedger(spark, root)
-    assert partial.completed_loads() == set(pending[:10])
-    partial.apply(ledger_rows, [pending[10]])
+    ledger.write_lines(raw, [pending[10]])
+    assert IncrementalLedger(spark, root).completed_loads() == set(pending[:10])
     resumed = IncrementalLedger(spark, root).run(raw, loads_per_commit=50)
     assert same_rows(resumed.drop("load_date"), clean_transactions(raw))
     assert resumed.count() == clean_transactions(raw).count()
@@ -58,9 +56,20 @@ def test_feature_upsert_equals_recompute(spark, raw, scratch):
     features = FeatureTable(spark, root)
     pending = ledger.pending_loads(raw)
     for d in pending[:5]:
-        added = ledger.apply(raw, [d])
-        features.merge(ledger.table(), added, d)
+        ledger.apply(raw, [d])
+        features.merge(ledger.table(), ledger.lines_of([d]), d)
     # Stop between a ledger commit and its merge; the restart catches up.
     ledger.apply(raw, [pending[5]])
     table = incremental_features(spark, raw, root, loads_per_commit=60)
     assert same_rows(table, customer_features(clean_transactions(raw)))
+
+
+def test_features_after_a_stop_between_lines_and_log(spark, raw, scratch):
+    root = f"{scratch}/stopped"
+    ledger = IncrementalLedger(spark, root)
+    pending = ledger.pending_loads(raw)
+    last = pending[-1]
+    incremental_features(spark, raw.filter(F.to_date("ingest_ts") < F.lit(last)), root, loads_per_commit=len(pending))
+    ledger.write_lines(raw, [last])
+    table = incremental_features(spark, raw, root)
+    assert same_rows(table, customer_features(clean_transactions(raw)))
