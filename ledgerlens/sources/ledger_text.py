@@ -30,12 +30,13 @@ EXPORT_HEADER = [
     "Country",
 ]
 
-# One CSV field at the start of the line or after a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
-QUANTITY_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-CUSTOMER_PATTERN = r"^[0-9]+(\.0)?$"
+# One CSV field after a comma; the line is given a leading one, so that no match is
+# empty. The possessive quantifiers keep the matcher from recursing on long fields.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+CUSTOMER_PATTERN = r"^[0-9]+(\.0)?\z"
 
 @dataclass
 class ParsedText:
@@ -62,8 +63,8 @@ def _is_header(text: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     """The value of a raw CSV field: quotes removed and doubled quotes undone."""
-    inner = F.regexp_extract(field, '^"(.*)"\\z', 1)
-    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_ledger_text(text: DataFrame) -> ParsedText:
@@ -79,11 +80,11 @@ def parse_ledger_text(text: DataFrame) -> ParsedText:
     skipped = F.col("_header_ok") & ((F.trim(F.col("_t")) == "") | _is_header(F.col("_t")))
     body = body.filter(~skipped)
 
-    body = compute_once(body, _raw=F.regexp_extract_all(F.col("_t"), F.lit(FIELD_PATTERN), 1))
+    body = compute_once(body, _raw=F.regexp_extract_all(F.concat(F.lit(","), "_t"), F.lit(FIELD_PATTERN), 1))
     rebuilt = F.concat_ws(",", F.col("_raw")) == F.col("_t")
     body = compute_once(body, _f=F.transform(F.col("_raw"), _unquote))
     f = [F.get(F.col("_f"), i) for i in range(8)]
-    customer_digits = F.regexp_replace(f[6], "\\.0$", "")
+    customer_digits = F.regexp_replace(f[6], "\\.0\\z", "")
     qty_ok = f[3].rlike(QUANTITY_PATTERN) & f[3].try_cast("bigint").isNotNull()
     date_ok = f[4].rlike(DATE_PATTERN) & F.try_to_timestamp(f[4], F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
     price_ok = (f[5] == "") | f[5].rlike(PRICE_PATTERN)

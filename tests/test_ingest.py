@@ -91,3 +91,11 @@ def test_all_sources_restricted_to_lines_equals_clean(spark, scale):
     expected = clean_transactions(spark.read.parquet(f"{data(scale)}/invoice_lines.parquet"))
     assert lines.exceptAll(expected).count() == 0 and expected.exceptAll(lines).count() == 0
     assert set(r["source"] for r in combined.select("source").distinct().collect()) == {"lines", "text", "feed"}
+
+
+@pytest.mark.parametrize("text", ["", "a\rb\u0085c\u2028d\ne", 'say ""x"" ' * 10_000, "x" * 100_000])
+def test_quoted_text_is_kept_exactly(spark, text):
+    line = f',22001,"{text}",6,2024-01-03 10:00:00,1.25,12345.0,Avalon'
+    parsed = parse_ledger_text(spark.createDataFrame([(GOOD, 1, HEADER), (GOOD, 2, line)], LEDGER_TEXT_SCHEMA))
+    row = parsed.rows.first()
+    assert row["invoice_no"] == "" and row["description"] == (text.replace('""', '"') or None)
