@@ -95,9 +95,22 @@ def rounded_money_sum(c: Column | str, digits: int = 2) -> Column:
     return F.round(money_sum(c), digits).cast("double")
 
 
+def rounded_ratio(num: Column | str, den: Column | str, digits: int) -> Column:
+    """``num / den`` of exact numbers rounded once, halves away from zero, as double.
+
+    A decimal quotient is itself cut to some places, and rounding it again can
+    turn 0.00499999 into 0.01. Here the last kept place is counted in whole
+    numbers instead. Null when ``den`` is 0 or null; ``den`` is not negative.
+    """
+    num, den = col_(num).cast("decimal(28,6)"), F.nullif(col_(den).cast("decimal(28,6)"), F.lit(0).cast("decimal(28,6)"))
+    doubled = F.abs(num) * F.lit(2 * 10**digits)
+    places = F.call_function("div", doubled + den, den * F.lit(2))
+    return F.signum(num.cast("double")) * places / F.lit(float(10**digits))
+
+
 def rounded_money_avg(c: Column | str, digits: int = 2) -> Column:
     """``round(avg(c), digits)`` over an exact decimal sum, as double."""
-    return F.round(money_sum(c) / F.count(col_(c)), digits).cast("double")
+    return rounded_ratio(money_sum(c), F.count(col_(c)), digits)
 
 
 def is_cancellation(invoice_no: Column | str) -> Column:

@@ -21,6 +21,7 @@ from ledgerlens.functions.expressions import (
     money_sum,
     round_half_up,
     rounded_money_avg,
+    rounded_ratio,
     rounded_money_sum,
 )
 from ledgerlens.functions.ordering import tile_of_position, with_positions
@@ -62,7 +63,7 @@ def country_revenue(tx: DataFrame) -> DataFrame:
         "customers",
         "orders",
         F.round("_rev", 2).cast("double").alias("revenue"),
-        F.round(F.col("_rev") / F.col("customers"), 2).cast("double").alias("revenue_per_customer"),
+        rounded_ratio("_rev", "customers", 2).alias("revenue_per_customer"),
     )
 
 
@@ -96,7 +97,7 @@ def top_customers(tx: DataFrame, k: int = 20) -> DataFrame:
     levels = levels.select(
         "revenue",
         (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias("revenue_rank"),
-        F.round(100 * F.sum("_s").over(upto) / grand, 1).cast("double").alias("cumulative_pct"),
+        rounded_ratio(100 * F.sum("_s").over(upto), grand, 1).alias("cumulative_pct"),
     )
     return top.join(levels, on="revenue").select(
         "customer_id", "orders", "revenue", "revenue_rank", "cumulative_pct"
@@ -196,7 +197,7 @@ def revenue_quintiles(tx: DataFrame, n: int = 5) -> DataFrame:
         "quintile",
         "customers",
         F.round("_sum", 2).cast("double").alias("total_revenue"),
-        F.round(100 * F.col("_sum") / grand, 1).cast("double").alias("pct_revenue"),
+        rounded_ratio(100 * F.col("_sum"), grand, 1).alias("pct_revenue"),
     )
 
 
