@@ -83,13 +83,15 @@ def kmeans_fit(
     max_iter: int = 300,
     spend: DataFrame | None = None,
     cols: Sequence[str] = Z_COLUMNS,
-    max_polish: int = 100,
+    max_polish: int = 1000,
     parallelism: int = 10,
 ) -> DataFrame:
     """``(customer_id, cluster)`` from the best of ``restarts`` K-means runs.
 
     ``spend`` (customer_id, monetary) orders the cluster numbers by descending
     mean spend, ties by the smallest customer id; without it, by cluster size.
+    Every customer ends in the cluster whose mean is nearest; if customers still
+    move after ``max_polish`` re-assignments, the fit fails.
     """
     labels, _ = _kmeans_labels(zf, k, restarts, seed, max_iter, cols, max_polish, parallelism)
     return _renumber(labels, spend, k)
@@ -136,6 +138,8 @@ def _kmeans_labels(zf, k, restarts, seed, max_iter, cols, max_polish, parallelis
             if moved.filter(F.col("_new") != F.col("cluster")).limit(1).count() == 0:
                 break
             labelled = moved.select("customer_id", *cols, F.col("_new").alias("cluster")).checkpoint(eager=True)
+        else:
+            raise ClusteringError(f"customers still change cluster after {max_polish} re-assignments")
         return labelled, _means(labelled, cols, k)
     finally:
         vec.unpersist()
@@ -300,9 +304,8 @@ def approx_silhouette(
 
     def score(batches):
         x_all, lbl_all, ids_all = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        # Some hundred rows at a time: each has a distance to every anchor.
+        for pdf in (batch[i : i + 512] for batch in batches for i in range(0, len(batch), 512)):
             x = pdf[cols].to_numpy(float)
             own = pdf["lbl"].to_numpy(int)
             sums, counts = distance_sums(x, x_all, lbl_all, k)
@@ -328,32 +331,26 @@ def approx_silhouette(
 # --- choosing k ---------------------------------------------------------------------------
 
 
-# Above this many customers the all-pairs silhouette is replaced by the
-# anchor-sampled estimate when choosing k.
-EXACT_SILHOUETTE_LIMIT = 200_000
-
-
 def kmeans_sweep(
     zf: DataFrame,
     ks: Sequence[int] = range(2, 8),
     restarts: int = 10,
     seed: int = 42,
     spend: DataFrame | None = None,
-    exact_limit: int = EXACT_SILHOUETTE_LIMIT,
+    sampled: bool = False,
 ) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Inertia and silhouette per k, plus the labels of each clustering.
 
-    The silhouette is exact up to ``exact_limit`` customers (checked with a
-    count); above it, the all-pairs cost grows with the square of the
-    customer count, so the anchor-sampled estimate is used instead.
+    The silhouette is exact, which compares all pairs of customers. With
+    ``sampled`` it is the estimate of :func:`approx_silhouette`, whose cost
+    grows only with the number of customers.
     """
     spark = zf.sparkSession
     zf = zf.persist()
-    exact = zf.count() <= exact_limit
 
     def one(k):
         lab = kmeans_fit(zf, k, restarts=restarts, seed=seed, spend=spend)
-        sil = silhouette(lab) if exact else approx_silhouette(lab)
+        sil = approx_silhouette(lab) if sampled else silhouette(lab)
         return k, lab, inertia(lab), float(sil.first()["silhouette"])
 
     # Each k is an independent set of Spark jobs; running them side by side
@@ -378,12 +375,12 @@ def customer_clusters(
     ks: Sequence[int] = range(2, 7),
     restarts: int = 10,
     seed: int = 42,
-    exact_limit: int = EXACT_SILHOUETTE_LIMIT,
+    sampled: bool = False,
 ) -> DataFrame:
     """The RFM table plus the cluster of the best-silhouette clustering."""
     if zf.limit(2).count() < 2:
         raise ClusteringError("fewer than 2 customers")
     spend = rfm.select("customer_id", "monetary")
-    sweep, labels = kmeans_sweep(zf, ks, restarts, seed, spend, exact_limit)
+    sweep, labels = kmeans_sweep(zf, ks, restarts, seed, spend, sampled)
     k = best_k(sweep.collect())
     return rfm.join(labels[k].select("customer_id", "cluster"), on="customer_id")

@@ -126,7 +126,7 @@ def test_sweep_with_sampled_silhouette_picks_planted_k(spark):
     rows = [(i, *map(float, centers[i % 4] + rng.normal(0, 0.4, 6))) for i in range(400)]
     zf = spark.createDataFrame(rows, ["customer_id", *clustering.Z_COLUMNS])
     exact, _ = clustering.kmeans_sweep(zf, ks=[3, 4, 5], restarts=2)
-    sampled, _ = clustering.kmeans_sweep(zf, ks=[3, 4, 5], restarts=2, exact_limit=10)
+    sampled, _ = clustering.kmeans_sweep(zf, ks=[3, 4, 5], restarts=2, sampled=True)
     assert clustering.best_k(exact.collect()) == clustering.best_k(sampled.collect()) == 4
     e = {r["k"]: r["silhouette"] for r in exact.collect()}
     a = {r["k"]: r["silhouette"] for r in sampled.collect()}
