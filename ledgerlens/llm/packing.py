@@ -26,6 +26,7 @@ from ledgerlens.session import materialize
 
 SEPARATOR = np.array([0], dtype="<u4").tobytes()
 OPEN_PER_TASK = 200_000
+JOINED = 200
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -35,26 +36,28 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = {s: np.array([i], dtype="<u4").tobytes() for s, i in special_tokens(tokenizer_json).items()}
+        vocab = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
+        for token, number in vocab.items():  # in the byte alphabet, a character stands for a byte
+            self.token_bytes[number] = len(token)
         self.table = ChunkTable(self._encode_chunks)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        # Chunks that start with a space and a visible character are encoded in one call and cut by their offsets.
+        # Chunks that start with a space and a visible character are encoded some hundred at a time and cut by their bytes.
         out = [b""] * len(chunks)
         joinable = [i for i, c in enumerate(chunks) if c[0] == " " and not c[1:2].isspace() and len(c) > 1]
         for i in set(range(len(chunks))).difference(joinable):
             out[i] = self._ids(chunks[i])
-        for start in range(0, len(joinable), 5000):
-            part = joinable[start : start + 5000]
-            found = self.tokenizer.encode("".join([chunks[i] for i in part]), add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            begins = np.cumsum([0] + [len(chunks[i]) for i in part])
-            at = np.fromiter((span[0] for span in found.offsets), dtype=np.int64, count=len(found.ids))
-            cuts = (4 * np.searchsorted(at, begins, side="left")).tolist()
-            for i, a, b in zip(part, cuts, cuts[1:]):
-                out[i] = ids[a:b]
+        parts = ("".join([chunks[i] for i in joinable[start : start + JOINED]]) for start in range(0, len(joinable), JOINED))
+        ids = b"".join(map(self._ids, parts))
+        ends = np.cumsum(self.token_bytes[np.frombuffer(ids, dtype="<u4")])
+        begins = np.cumsum([0] + [len(chunks[i].encode()) for i in joinable])
+        cuts = (4 * np.searchsorted(ends, begins, side="right")).tolist()
+        for i, start, end in zip(joinable, cuts, cuts[1:]):
+            out[i] = ids[start:end]
         return out
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
