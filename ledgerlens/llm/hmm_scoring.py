@@ -1,24 +1,25 @@
 """Scores texts with a hidden Markov language model that is trained on the corpus itself.
 
-Hidden states emit words. Frequent words have an emission of their own; all others share
-one per length, within which a word is as likely as its count says. Each round of
-Baum-Welch runs over all training texts: tasks return expected counts per symbol, Spark
-adds them up, and the driver makes the next model of the sums, whose size does not
-depend on the corpus. A text's score is its exact likelihood by the scaled forward recursion.
-
-Counts of words are exact for the whole vocabulary. The most frequent words travel to
-the tasks; the counts of all others are joined to the texts that hold them.
+Hidden states emit words, and every word of the training texts has an emission of its
+own in every state. Each round of Baum-Welch runs over all training texts from their first
+token to their last. A text's score is its exact likelihood by the scaled forward recursion.
+
+The vocabulary may be larger than a task's memory. The most frequent words travel to the
+tasks with the model. The expected counts of all others stay in a Spark table with one row
+for each word of a batch of texts: they are added up by word and sent back to the batches
+that hold the word.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.chunks import slices
@@ -27,34 +28,12 @@ from ledgerlens.llm.language_id import held_out
 from ledgerlens.session import materialize
 
 STATES = 8
-OWN_SYMBOLS = 8192
 SENT_WORDS = 200_000
-LENGTHS = 24
-WINDOW = 64
+BATCH_CHARACTERS = 8_000_000
+TOKENS_AT_ONCE = 400_000
 END = b""
-
-
-class Vocabulary:
-    """The frequent words with their counts, and the symbol of every word."""
-
-    def __init__(self, known: list[tuple[str, int]]):
-        self.place = {w.encode(): i for i, (w, _) in enumerate(known)}
-        self.counts = np.array([c for _, c in known], dtype=np.float64)
-        self.own = min(OWN_SYMBOLS, len(known))
-        self.size = self.own + LENGTHS + 1
-        self.symbols = np.array([i if i < self.own else self.shared(w) for w, i in self.place.items()], dtype=np.int32)
-
-    def shared(self, word: bytes) -> int:
-        return self.own + min(len(word), LENGTHS)
-
-    def encode(self, tokens: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-        """The symbols of the tokens, and those tokens whose counts are not at hand."""
-        place = np.fromiter((self.place.get(t, -1) for t in tokens), dtype=np.int64, count=len(tokens))
-        absent = np.flatnonzero(place < 0)
-        rare = [tokens[i] for i in absent.tolist()]
-        symbols = self.symbols[place] if len(self.symbols) else np.empty(len(tokens), np.int32)
-        symbols[absent] = [self.shared(t) for t in rare]
-        return symbols, rare
+COLUMNS = [f"e{k}" for k in range(STATES)]
+COUNTS = ", ".join(f"{c} double" for c in COLUMNS)
 
 
 def tokenize(text: str) -> list[bytes]:
@@ -63,90 +42,182 @@ def tokenize(text: str) -> list[bytes]:
 
 
 class Model:
-    """Start, transition and emission probabilities."""
+    """Start and transition probabilities, and the expected counts of the frequent words in each state.
+
+    ``totals`` are the expected counts of all words. Every word, and one that was never seen,
+    gets one more count, spread over the states.
+    """
 
-    def __init__(self, start: np.ndarray, moves: np.ndarray, emissions: np.ndarray):
-        self.start, self.moves, self.emissions = start, moves, emissions
+    def __init__(self, start: np.ndarray, moves: np.ndarray, counts: np.ndarray, totals: np.ndarray, distinct: int):
+        self.start, self.moves, self.counts = start, moves, counts
+        self.sizes = totals + (distinct + 1) / STATES
 
     @staticmethod
-    def first(frequencies: np.ndarray, seed: int = 7) -> "Model":
-        tilted = frequencies[:, None] * np.exp(np.random.default_rng(seed).normal(size=(len(frequencies), STATES)))
+    def first(counts: np.ndarray, n: int, distinct: int) -> "Model":
         moves = np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1))
-        return Model(np.full(STATES, 1 / STATES), moves, tilted / tilted.sum(0))
-
-    def expected(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions of windows (rows) of symbols; -1 fills short windows at the end."""
-        n, length = symbols.shape
-        table = np.vstack([self.emissions, np.ones(STATES)])  # the filling says nothing
-        seen = table[symbols.T]
-        ahead, scale = np.empty((length, n, STATES)), np.empty((length, n, 1))
-        state = np.broadcast_to(self.start, (n, STATES))
-        for t in range(length):
-            state = (state if t == 0 else state @ self.moves) * seen[t]
-            scale[t] = state.sum(1, keepdims=True)
-            state = ahead[t] = state / scale[t]
-        real = (symbols.T >= 0)[..., None]
-        moves, back = np.zeros((STATES, STATES)), np.ones((n, STATES))
-        for t in range(length - 1, 0, -1):
-            later = seen[t] * back / scale[t]
-            moves += (ahead[t - 1] * real[t]).T @ later
-            back = later @ self.moves.T
-            ahead[t - 1] *= back
-        shares = (ahead * real).reshape(-1, STATES)
-        flat = symbols.T.ravel()
-        emitted = [np.bincount(flat[flat >= 0], weights=shares[flat >= 0, k], minlength=len(self.emissions)) for k in range(STATES)]
-        return ahead[0].sum(0), moves * self.moves, np.stack(emitted, axis=1)
-
-    def likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """log10 likelihood of each sequence; the sequences lie one after the other in ``symbols``."""
-        order = np.argsort(-lengths, kind="stable")
-        begins, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
-        active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
-        total, state = np.zeros(len(lengths)), np.tile(self.start, (len(lengths), 1))
-        for t, m in enumerate(active.tolist()):
-            state = (state[:m] if t == 0 else state[:m] @ self.moves) * self.emissions[symbols[begins[:m] + t]]
-            scale = state.sum(1)
-            total[:m] += np.log10(scale)
-            state /= scale[:, None]
-        out = np.empty(len(lengths))
-        out[order] = total
+        return Model(np.full(STATES, 1 / STATES), moves, counts, np.full(STATES, n / STATES), distinct)
+
+    def emissions(self, rare: np.ndarray) -> np.ndarray:
+        """Emission probabilities of the frequent words and then of those with the expected counts ``rare``."""
+        return (np.vstack([self.counts, rare]) + 1 / STATES) / self.sizes
+
+
+class Texts:
+    """Sequences of symbols side by side: first the first token of each, then the second tokens, and so on."""
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
+        self.order = np.argsort(-lengths, kind="stable")
+        begins, lengths = (np.cumsum(lengths) - lengths)[self.order], lengths[self.order]
+        # The longest texts stand first, so those that go on at step t are the first active[t].
+        self.active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
+        self.at = np.cumsum(self.active) - self.active
+        self.text = np.arange(len(symbols)) - np.repeat(self.at, self.active)
+        self.symbols = symbols[begins[self.text] + np.repeat(np.arange(len(self.active)), self.active)]
+
+    def forward(self, model: Model, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """State probabilities after each token, and the probability of each token given those before it."""
+        ahead, scale, ones = np.empty_like(seen), np.empty((len(seen), 1)), np.ones((STATES, 1))
+        before = 0
+        for t, (a, m) in enumerate(zip(self.at.tolist(), self.active.tolist())):
+            state, size = ahead[a : a + m], scale[a : a + m]
+            if t:
+                np.matmul(ahead[before : before + m], model.moves, out=state)
+            else:
+                state[:] = model.start
+            state *= seen[a : a + m]
+            np.matmul(state, ones, out=size)
+            state /= size
+            before = a
+        return ahead, scale
+
+    def likelihoods(self, model: Model, emissions: np.ndarray) -> np.ndarray:
+        """log10 likelihood of each text."""
+        _, scale = self.forward(model, emissions[self.symbols])
+        out = np.empty(len(self.order))
+        out[self.order] = np.bincount(self.text, weights=np.log10(scale[:, 0]), minlength=len(out))
         return out
 
+    def expected(self, model: Model, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions."""
+        later = emissions[self.symbols]
+        ahead, scale = self.forward(model, later)
+        later /= scale
+        back, turned = np.ones_like(later), np.ascontiguousarray(model.moves.T)
+        at, active = self.at.tolist(), self.active.tolist()
+        for t in range(len(at) - 1, 0, -1):
+            a, m, before = at[t], active[t], at[t - 1]
+            later[a : a + m] *= back[a : a + m]
+            np.matmul(later[a : a + m], turned, out=back[before : before + m])
+        first = active[0]
+        previous = np.arange(first, len(later)) - np.repeat(self.active[:-1], self.active[1:])
+        moves = ahead[previous].T @ later[first:] * model.moves
+        ahead *= back
+        emitted = [np.bincount(self.symbols, weights=ahead[:, k], minlength=len(emissions)) for k in range(STATES)]
+        return ahead[:first].sum(0), moves, np.stack(emitted, axis=1)
+
+
+def encode_texts(given: DataFrame, known: list[str]) -> DataFrame:
+    """Batches of texts as numbers: the place of a word in ``known``, or after those its place in the batch's ``rare``.
+
+    Training and held-out texts go to batches of their own. ``rare`` holds words and how often they occur.
+    """
+    shared = given.sparkSession.sparkContext.broadcast({w.encode(): i for i, w in enumerate(known)})
+    kind = given.schema["id"].dataType.simpleString()
 
-def train(texts: DataFrame, vocabulary: Vocabulary, frequencies: np.ndarray, rounds: int = 4) -> Model:
-    """Baum-Welch over all ``texts`` (one column), in windows of 64 tokens."""
-    context, model = texts.sparkSession.sparkContext, Model.first(frequencies)
-    shared = context.broadcast(vocabulary)
-    columns = [f"e{k}" for k in range(STATES)]
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, place = TaskContext.get().partitionId() << 24, shared.value
+        for batch in batches:
+            for flag in (False, True):
+                part = batch.filter(pc.equal(batch["held_out"], flag))
+                for a, b in slices(pc.binary_length(part["text"]).to_pylist(), BATCH_CHARACTERS):
+                    local: dict[bytes, int] = {}
+                    lengths, symbols = [], []
+                    for text in part["text"][a:b]:
+                        tokens = tokenize(text.as_py())
+                        found = [place[t] if t in place else len(place) + local.setdefault(t, len(local)) for t in tokens]
+                        lengths.append(len(found))
+                        symbols.append(np.array(found, dtype=np.int32))
+                    flat = np.concatenate(symbols)
+                    counts = np.bincount(flat[flat >= len(place)] - len(place), minlength=len(local))
+                    rare = pa.StructArray.from_arrays([pa.array([w.decode() for w in local], pa.string()), pa.array(counts, pa.int64())], ["word", "c"])
+                    whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([number]), pa.array([flag]), whole(part["id"][a:b]), whole(rare),
+                            pa.array([np.array(lengths, dtype=np.int64).tobytes()]), pa.array([flat.tobytes()]),
+                        ],
+                        ["batch", "held_out", "ids", "rare", "lengths", "symbols"],
+                    )
+                    number += 1
+
+    schema = f"batch long, held_out boolean, ids array<{kind}>, rare array<struct<word:string,c:long>>, lengths binary, symbols binary"
+    # Dealt by batch once, so that the counts can come to the texts in every round.
+    partitions = int(given.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(given.mapInArrow(encode, schema).repartition(partitions, "batch"))
+
+
+def unpack(batch: pa.Table, rare: pa.Table) -> tuple[np.ndarray, Iterator[tuple[int, int, np.ndarray, np.ndarray]]]:
+    """The expected counts of a batch's rare words, and its texts in parts: first text, last, symbols and lengths."""
+    counts = np.zeros((len(batch["rare"][0]), STATES))
+    counts[rare["place"].to_numpy()] = stack(rare)
+    lengths, symbols = (np.frombuffer(batch[c][0].as_py(), dtype=d) for c, d in (("lengths", np.int64), ("symbols", np.int32)))
+    ends = np.r_[0, np.cumsum(lengths)]
+    return counts, ((a, b, symbols[ends[a] : ends[b]], lengths[a:b]) for a, b in slices(lengths.tolist(), TOKENS_AT_ONCE))
+
+
+def spread_by_chance() -> list[Column]:
+    """The count ``c`` of a ``word`` spread over the states, in the same shares wherever the word occurs."""
+    chance = [-F.log((F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1 << 24)) + 0.5) / (1 << 24)) for k in range(STATES)]
+    return [(F.col("c") * x / sum(chance[1:], chance[0])).alias(name) for name, x in zip(COLUMNS, chance)]
+
+
+def stack(table: pa.Table) -> np.ndarray:
+    return np.stack([table[c].to_numpy() for c in COLUMNS], axis=1)
+
+
+def by_batch(counted: DataFrame) -> DataFrame:
+    """For each rare word of each batch its expected counts in the whole corpus; other rows are left out."""
+    of_word = Window.partitionBy("word")
+    return counted.filter("word is not null").select("batch", "place", *(F.sum(c).over(of_word).alias(c) for c in COLUMNS))
+
+
+def train(encoded: DataFrame, first: Model, counted: DataFrame, distinct: int, rounds: int = 4) -> tuple[Model, DataFrame]:
+    """Baum-Welch over all batches; returns the model and the expected counts of each batch's rare words."""
+    context, model, size = encoded.sparkSession.sparkContext, first, len(first.counts)
     for _ in range(rounds):
         current = context.broadcast(model)
 
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            vocabulary, model = shared.value, current.value
-            start, moves, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((vocabulary.size, STATES))
-            for batch in batches:
-                given = batch["text"].tolist()
-                for a, b in slices(map(len, given), 2_000_000):
-                    cut = [tokenize(t) for t in given[a:b]]
-                    lengths = np.array([len(c) for c in cut])
-                    symbols, _ = vocabulary.encode(list(chain.from_iterable(cut)))
-                    windows = -(-lengths // WINDOW)
-                    grid = np.full((windows.sum(), WINDOW), -1, dtype=np.int64)
-                    first = np.repeat((np.cumsum(windows) - windows) * WINDOW - (np.cumsum(lengths) - lengths), lengths)
-                    grid.ravel()[first + np.arange(len(symbols))] = symbols
-                    for total, part in zip((start, moves, emitted), model.expected(grid)):
-                        total += part
-            sums = np.vstack([emitted, moves, start])
-            used = np.flatnonzero(sums.any(1))
-            yield pd.DataFrame(sums[used], columns=columns).assign(row=used)
-
-        counted = texts.mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", row long")
-        sums = np.zeros((vocabulary.size + STATES + 1, STATES))
-        for row in counted.groupBy("row").agg(*(F.sum(c) for c in columns)).collect():
-            sums[row[0]] = row[1:]
-        emitted, moves, start = sums[: vocabulary.size] + frequencies[:, None], sums[vocabulary.size : -1] + 0.1, sums[-1] + 0.1
-        model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emitted / emitted.sum(0))
-    return model
+        def count(batch: pa.Table, rare: pa.Table) -> pa.Table:
+            model = current.value
+            counts, parts = unpack(batch, rare)
+            emissions = model.emissions(counts)
+            start, moves, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros(emissions.shape)
+            for _, _, symbols, lengths in parts:
+                for total, part in zip((start, moves, emitted), Texts(symbols, lengths).expected(model, emissions)):
+                    total += part
+            sums = np.vstack([emitted[:size], moves, start, emitted.sum(0)])
+            used, n = np.flatnonzero(sums.any(1)), len(counts)
+            sums = np.vstack([sums[used], emitted[size:]])
+            whole = pa.nulls(len(used), pa.int64())
+            words = batch["rare"].combine_chunks().flatten().field("word").cast(pa.string())
+            columns = {
+                "row": pa.concat_arrays([pa.array(used, pa.int64()), pa.nulls(n, pa.int64())]),
+                "word": pa.concat_arrays([pa.nulls(len(used), pa.string()), words]),
+                "batch": pa.concat_arrays([whole, pa.array(np.full(n, batch["batch"][0].as_py()), pa.int64())]),
+                "place": pa.concat_arrays([whole, pa.array(np.arange(n), pa.int64())]),
+            }
+            return pa.table(columns | {c: sums[:, k] for k, c in enumerate(COLUMNS)})
+
+        pairs = encoded.groupBy("batch").cogroup(by_batch(counted).groupBy("batch"))
+        result = pairs.applyInArrow(count, f"row long, word string, batch long, place long, {COUNTS}").persist(StorageLevel.DISK_ONLY)
+        gathered = result.filter("row is not null").groupBy("row").agg(*(F.sum(c).alias(c) for c in COLUMNS)).toArrow()
+        counted.unpersist()
+        counted = result
+        sums = np.zeros((size + STATES + 2, STATES))
+        sums[gathered["row"].to_numpy()] = stack(gathered)
+        moves, start = sums[size:-2] + 0.1, sums[-2] + 0.1
+        model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), sums[:size], sums[-1], distinct)
+    return model, counted
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 7, fold: int = 2) -> DataFrame:
@@ -161,56 +232,44 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     given = docs.select(F.col(id_col).alias("id"), text.alias("text"), held_out(id_col, folds, fold).alias("held_out"))
     training = given.filter("not held_out").select("text")
     tokens = training.select(F.explode(F.concat(words(lower_ascii(F.col("text"))), F.array(F.lit("")))).alias("word"))
-    counts = materialize(tokens.groupBy("word").agg(F.count("*").alias("c")))
+    counts = tokens.groupBy("word").agg(F.count("*").alias("c")).persist(StorageLevel.DISK_ONLY)
     n, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    known = counts.orderBy(F.desc("c"), "word").limit(SENT_WORDS).select("word", "c", *spread_by_chance()).toArrow()
+    counts.unpersist()
+    frequent = known["c"].to_numpy().astype(np.float64)
 
-    known = counts.orderBy(F.desc("c"), "word").limit(SENT_WORDS).collect()
-    vocabulary = Vocabulary([(r["word"], r["c"]) for r in known])
-    frequencies = np.full(vocabulary.size, 0.5)
-    frequencies[: vocabulary.own] += vocabulary.counts[: vocabulary.own]
-    # Tokens and distinct words of each length that share a symbol: all words less those with their own.
-    of_length = np.ones(LENGTHS + 1)
-    length = F.least(F.octet_length("word"), F.lit(LENGTHS)).alias("length")
-    for size, c, v in counts.groupBy(length).agg(F.sum("c"), F.count("*")).collect():
-        of_length[size] += c + v
-        frequencies[vocabulary.own + size] += c
-    for word, i in vocabulary.place.items():
-        if i < vocabulary.own:
-            of_length[min(len(word), LENGTHS)] -= vocabulary.counts[i] + 1
-            frequencies[vocabulary.shared(word)] -= vocabulary.counts[i]
-    model = train(training, vocabulary, frequencies / frequencies.sum())
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model, np.log10(of_length)))
-
-    @F.pandas_udf("n_tokens long, n_known long, counted double, base double, forward double, rare array<string>")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary, model, log_length = shared.value
-        logs = np.log10(vocabulary.counts + 1)
-        for batch in batches:
-            parts, rare, sums = [], [], []
-            for text in batch:
-                tokens = tokenize(text)
-                symbols, unknown = vocabulary.encode(tokens)
-                place = [vocabulary.place[t] for t in tokens if t in vocabulary.place]
-                common = logs[place]
-                own = symbols < vocabulary.own
-                within = common.sum() - logs[symbols[own]].sum() - log_length[symbols[~own] - vocabulary.own].sum()
-                sums.append((len(tokens), len(place), within, common.sum()))
-                parts.append(symbols)
-                rare.append([t.decode() for t in unknown])
-            lengths = np.array([s[0] for s in sums], dtype=np.int64)
-            forward = model.likelihoods(np.concatenate([*parts, np.empty(0, np.int32)]), lengths)
-            out = pd.DataFrame(sums, columns=["n_tokens", "n_known", "counted", "base"])
-            yield out.assign(forward=forward, rare=rare)
-
-    scored = given.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", score("text").alias("s"))
-    scored = materialize(scored.select("row", "id", "held_out", "s.*"))
-    rest = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-    rest = rest.groupBy("row").agg(F.sum(F.log10(F.col("c") + 1)).alias("more"), F.count("*").alias("found"))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(rest, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + more - F.col("n_tokens") * math.log10(n + distinct + 1)).alias("base_score"),
-        (F.col("forward") + F.col("counted") + more).alias("score"),
+    encoded = encode_texts(given, known["word"].to_pylist())
+    uses = encoded.select("batch", "held_out", F.posexplode("rare").alias("place", "rare"))
+    uses = uses.select("held_out", "rare.word", "batch", F.col("place").cast("long").alias("place"), F.col("rare.c").alias("c"))
+    first = uses.filter("not held_out").select("word", "batch", "place", *spread_by_chance())
+    model, counted = train(encoded.filter("not held_out"), Model.first(stack(known), n, distinct), first, distinct)
+
+    asked = uses.filter("held_out").select("word", "batch", "place", *(F.lit(0.0).alias(c) for c in COLUMNS))
+    counted = counted.select(asked.columns).unionByName(asked)
+    shared = docs.sparkSession.sparkContext.broadcast((model, frequent))
+
+    def score(batch: pa.Table, rare: pa.Table) -> pa.Table:
+        model, frequent = shared.value
+        counts, parts = unpack(batch, rare)
+        emissions = model.emissions(counts)
+        # A word's expected counts in all states add up to its count.
+        occurs = np.r_[frequent, np.rint(counts.sum(1))]
+        logs, out = np.log10(occurs + 1), []
+        for _, _, symbols, lengths in parts:
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            seen, base = (np.bincount(text, weights=w[symbols], minlength=len(lengths)) for w in (occurs > 0, logs))
+            out.append(np.stack([lengths, seen, base, Texts(symbols, lengths).likelihoods(model, emissions)]))
+        n_tokens, seen, base, forward = np.concatenate(out, axis=1)
+        ids = batch["ids"].combine_chunks().flatten()
+        return pa.table({
+            "id": ids, "held_out": pa.array(np.full(len(ids), batch["held_out"][0].as_py())),
+            "n_tokens": n_tokens.astype(np.int64), "n_known": seen.astype(np.int64), "base": base, "score": forward,
+        })
+
+    kind = given.schema["id"].dataType.simpleString()
+    pairs = encoded.groupBy("batch").cogroup(by_batch(counted).groupBy("batch"))
+    scored = pairs.applyInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double")
+    return scored.select(
+        F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * math.log10(n + distinct + 1)).alias("base_score"), "score",
     )
