@@ -35,16 +35,16 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1), 0)
 
 
-def cells_by_distance(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: int) -> list[int]:
-    """Cells in order of ``first[i] + second[j]`` until ``wanted`` vectors lie in them."""
+def cells_by_distance(first: np.ndarray, second: np.ndarray, counts: np.ndarray, different: np.ndarray, wanted: tuple[int, int]) -> list[int]:
+    """Cells in order of ``first[i] + second[j]`` until enough vectors, and enough different ones, lie in them."""
     a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    heap, seen, cells, found = [(first[a[0]] + second[b[0]], 0, 0)], {(0, 0)}, [], 0
-    while heap and found < wanted:
+    heap, seen, cells, found = [(first[a[0]] + second[b[0]], 0, 0)], {(0, 0)}, [], [0, 0]
+    while heap and (found[0] < wanted[0] or found[1] < wanted[1]):
         _, i, j = heapq.heappop(heap)
         cell = int(a[i]) * len(second) + int(b[j])
         if counts[cell]:
             cells.append(cell)
-            found += counts[cell]
+            found = [found[0] + counts[cell], found[1] + different[cell]]
         for x, y in ((i + 1, j), (i, j + 1)):
             if x < len(a) and y < len(b) and (x, y) not in seen:
                 seen.add((x, y))
@@ -59,7 +59,8 @@ def nearest_neighbours(
     """The ``k`` nearest vectors found for each query, without the query's own id.
 
     Codebooks are fitted on at most ``sample`` vectors, but every vector is indexed. A query
-    looks through cells that hold at least ``share`` of all vectors (and 100 * k): vectors
+    looks through cells that hold at least ``share`` of all vectors (and 100 * k), and as large a
+    share of the different ones, so that many copies in a cell don't end a search early. Vectors
     without clusters need a large share for a recall of 0.9, clustered ones far less. Returns
     query_id, rank (from 1), vec_id and score (Euclidean distance in double precision),
     equal distances by smaller id. Vectors that are null, zero, hold null or non-finite
@@ -89,10 +90,11 @@ def nearest_neighbours(
         return pd.Series(a * len(books[1]) + b, dtype="int32")
 
     index = index.withColumn("cell", cell_of("v"))
-    counts = np.zeros(len(books[0]) * len(books[1]), dtype=np.int64)
-    for row in index.groupBy("cell").count().collect():
-        counts[row["cell"]] = row["count"]
-    wanted = max(100 * k, math.ceil(share * counts.sum()))
+    counts, different = np.zeros((2, len(books[0]) * len(books[1])), dtype=np.int64)
+    copies = index.groupBy("cell", "v").agg(F.count("*").alias("n"))
+    for row in copies.groupBy("cell").agg(F.sum("n").alias("n"), F.count("*").alias("different")).collect():
+        counts[row["cell"]], different[row["cell"]] = row["n"], row["different"]
+    wanted = max(100 * k, math.ceil(share * counts.sum())), math.ceil(share * different.sum())
     # The cells of one first-half centroid make a block; one with very many vectors is split into parts.
     parts = F.array(*(F.lit(max(1, math.ceil(n / VECTORS_PER_TASK))) for n in counts.reshape(len(books[0]), -1).sum(1)))
 
@@ -100,7 +102,7 @@ def nearest_neighbours(
     def cells_for(v: pd.Series) -> pd.Series:
         x = np.stack(v.to_numpy()) if len(v) else np.zeros((0, width))
         a, b = squared_distances(x[:, :half], books[0]), squared_distances(x[:, half:], books[1])
-        return pd.Series([by_block(cells_by_distance(p, q, counts, wanted)) for p, q in zip(a, b)])
+        return pd.Series([by_block(cells_by_distance(p, q, counts, different, wanted)) for p, q in zip(a, b)])
 
     def by_block(cells: list[int]) -> list[np.ndarray]:
         ordered = np.sort(np.array(cells, dtype=np.int32))
