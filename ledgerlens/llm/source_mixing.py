@@ -12,6 +12,8 @@ so a source that holds a third of all rows needs no task of that size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,13 +51,13 @@ def share_out(budget: float, supplies: dict[Path, float], weights: dict[Path, fl
 
 
 def mix_sources(
-    docs: DataFrame, levels: dict, weights: dict[Path, float], budget: int | None = None, epochs: int = 2, seed: int = 42,
+    docs: DataFrame, levels: dict, weights: Callable[[dict[Path, float]], dict[Path, float]], budget: int | None = None, epochs: int = 2, seed: int = 42,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Select documents so that the nodes of the tree hold their target share of the words.
 
     ``levels`` maps names to the columns or expressions of the tree from the top; null
-    stands for a node "unknown". ``budget`` is in words and defaults to all that is there.
+    stands for a node "unknown". ``weights`` makes the weights of the words in each leaf. ``budget`` is in words and defaults to all that is there.
     The number of leaves must fit the driver. Returns the given columns and ``mix``, a struct
     of the levels, the epoch (from 0) and n_tokens; a document stands once for each epoch that
     takes it. A null or empty text has no words and goes with its bucket. An empty table gives an empty result.
@@ -71,7 +73,7 @@ def mix_sources(
     supplies = {tuple(r["leaf"]): float(r["tokens"]) for r in sums.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).collect()}
     total = sum(supplies.values()) if budget is None else budget
     takes = []
-    for path, tokens in share_out(total, supplies, weights, epochs).items():
+    for path, tokens in share_out(total, supplies, weights(supplies), epochs).items():
         supply = supplies[path]
         whole = int(tokens / supply + 1e-9) if supply else 0
         takes.append((list(path), whole, int(tokens - whole * supply + 1e-6)))
@@ -99,12 +101,21 @@ def mix_sources(
 DOCUMENT_LEVELS = {"domain": "nullif(regexp_extract(source, '^[^0-9]+', 0), '')", "lang": "lang", "source": "source"}
 
 
-def language_weights(docs: DataFrame, shares: dict[str, float]) -> dict[Path, float]:
-    """The same language shares below every domain of ``docs``."""
-    domains = docs.select(F.coalesce(F.expr(DOCUMENT_LEVELS["domain"]), F.lit("unknown"))).distinct().collect()
-    return {(domain, lang): share for (domain,) in domains for lang, share in shares.items()}
+def language_weights(supplies: dict[Path, float], shares: dict[str, float]) -> dict[Path, float]:
+    """The same language shares below every domain. Languages without a share keep the part of the words they have."""
+    words_of: dict[str, dict[str, float]] = {}
+    for (domain, lang, *_), tokens in supplies.items():
+        of_domain = words_of.setdefault(domain, {})
+        of_domain[lang] = of_domain.get(lang, 0.0) + tokens
+    weights = {}
+    for domain, tokens in words_of.items():
+        listed = [lang for lang in tokens if lang in shares and tokens[lang]]
+        share, held = sum(shares[lang] for lang in listed), sum(tokens[lang] for lang in listed)
+        per_word = share / held if share else 1.0
+        weights |= {(domain, lang): shares.get(lang, n * per_word) for lang, n in tokens.items()}
+    return weights
 
 
 def mix_documents(docs: DataFrame, shares: dict[str, float]) -> DataFrame:
     """Mix documents to language shares, with equal weight for the sources of a language."""
-    return mix_sources(docs, DOCUMENT_LEVELS, language_weights(docs, shares))
+    return mix_sources(docs, DOCUMENT_LEVELS, lambda supplies: language_weights(supplies, shares))
