@@ -57,6 +57,11 @@ def shingle_set(text: str) -> np.ndarray:
     return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
 
 
+def set_hash(shingles: np.ndarray) -> np.uint64:
+    """One number for a whole shingle set."""
+    return np.bitwise_xor.reduce(shingles * (shingles | np.uint64(1))) if len(shingles) else np.uint64(0)
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Bytes of an integer array, ordered so that the empty high bytes lie together and compress away."""
     return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
@@ -83,7 +88,7 @@ def _incidence(blocks: int):
             source = TaskContext.get().partitionId() << 24 | number
             sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
             sizes = np.array([len(s) for s in sets], dtype=np.uint64)
-            totals = np.array([np.bitwise_xor.reduce(s * (s | np.uint64(1))) if len(s) else 0 for s in sets], dtype=np.uint64)
+            totals = np.array([set_hash(s) for s in sets], dtype=np.uint64)
             rows = [(source % blocks, source, True, _pack(batch.column(0).to_numpy()), _pack(sizes), _pack(totals))]
             columns = np.concatenate([*sets, np.empty(0, np.uint64)]) >> np.uint64(64 - COLUMN_BITS)
             owners = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
@@ -181,11 +186,21 @@ def overlap_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int,
 
 
 def _multiply_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.drop_duplicates("node").sort_values("node")
-    links = overlap_links(pdf["node"].to_numpy(), [shingle_set(t) for t in pdf["text"]])
+    sets: dict[int, np.ndarray] = {}
+    for node, text in zip(pdf["node"].tolist(), pdf["text"]):
+        # Rows that repeat an id may hold other texts than the one meant.
+        if node not in sets and int(set_hash(shingles := shingle_set(text)).view(np.int64)) == node:
+            sets[node] = shingles
+    nodes = sorted(sets)
+    links = overlap_links(np.array(nodes), [sets[n] for n in nodes]) if nodes else []
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        yield pa.RecordBatch.from_arrays([pa.array([len(shingle_set(t)) for t in batch.column(1).to_pylist()], pa.int64())], ["n_shingles"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -227,4 +242,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     result = grouped.join(named_groups, "group", "left").select(
         F.col("doc_id").alias(id_col), "n_shingles", F.coalesce(alone, "component_id").alias("component_id")
     )
-    return result
+    unnamed = given.filter("doc_id is null").mapInArrow(_count_shingles, "n_shingles long")
+    nothing = F.lit(None).cast("long")
+    return result.unionByName(unnamed.select(nothing.alias(id_col), "n_shingles", nothing.alias("component_id")))
