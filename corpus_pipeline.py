@@ -22,10 +22,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = shingle_join.near_duplicates(docs)
-    copies = groups.filter("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """Keep one row of each group of near copies: that with the smallest id, also where ids repeat or are missing."""
+    # Documents are read from Parquet, so a row has the same key each time.
+    keyed = docs.withColumn("row_key", F.monotonically_increasing_id())
+    groups = shingle_join.near_duplicates(keyed, "row_key").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(COLUMNS)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
