@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import hmm_scoring, language_id, multi_index, packing, quality_rules, secret_scan, shingle_join, source_mixing, warc
+from ledgerlens.llm import (
+    centroid_clusters, hmm_scoring, language_id, multi_index, packing, quality_rules, repeated_passages, secret_scan,
+    shingle_join, source_audit, source_mixing, warc,
+)
 from ledgerlens.llm import token_counts as counts
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.ledger import read_table
@@ -71,3 +75,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a language model of the corpus."""
     return hmm_scoring.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones already hold, and a digest of what is left."""
+    left = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of vectors, and how tight they are."""
+    clustered = centroid_clusters.with_inertia(centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings")))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources of a language differ most in their words, and by which."""
+    return source_audit.audit_sources(read_table(spark, data_dir, "documents"))
