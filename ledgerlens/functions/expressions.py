@@ -152,7 +152,7 @@ def band_label(score: Column | str, bands: list[tuple[int, int, str]]) -> Column
     return first_match([((s >= lo) & (s <= hi), label) for lo, hi, label in bands], None)
 
 
-def count_below(value: Column | str, thresholds: list[float], rel_tol: float = 1e-9) -> Column:
+def count_below(value: Column | str, thresholds: list[float | Column], rel_tol: float = 1e-9) -> Column:
     """Number of thresholds strictly below ``value``.
 
     A value within ``rel_tol`` (relative) of a threshold counts as equal to it,
@@ -161,7 +161,7 @@ def count_below(value: Column | str, thresholds: list[float], rel_tol: float = 1
     v = col_(value).cast("double")
     total = F.lit(0)
     for t in thresholds:
-        tl = F.lit(float(t))
+        tl = t if isinstance(t, Column) else F.lit(float(t))
         below = (tl < v) & (F.abs(v - tl) > F.lit(rel_tol) * F.greatest(F.abs(tl), F.abs(v)))
         total = total + F.coalesce(below, F.lit(False)).cast("int")
     return total

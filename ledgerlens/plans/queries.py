@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import (
     analyses,
     approx,
+    baskets,
     churn,
     cleaning,
     clustering,
     cohorts,
     features,
+    migration,
+    order_rate,
+    outlook,
     reports,
+    returns,
     segments,
 )
 from ledgerlens.plans import jobs
@@ -30,6 +35,7 @@ from ledgerlens.sources import incremental
 from ledgerlens.sources.ledger import read_invoice_lines, read_table
 from ledgerlens.sources.ledger_text import parse_ledger_text
 from ledgerlens.sources.till_feed import parse_till_feed
+from ledgerlens.sources.transactions import transactions_table as save_and_load
 
 # Number of clusters for the single-k K-means query.
 KMEANS_K = 4
@@ -353,7 +359,8 @@ def churn_scores(spark, data_dir):
 
 def feature_importance(spark, data_dir):
     exp = _experiment(spark, data_dir)
-    return _write(churn.feature_importance(exp.refit(), spark), "feature_importance")
+    # Files have no order of their own.
+    return _write(churn.feature_importance(exp.refit(), spark), "feature_importance").orderBy(F.desc("importance"), "feature")
 
 
 def churn_model_reload(spark, data_dir):
@@ -382,6 +389,46 @@ def churn_profile(spark, data_dir):
     return reports.churn_profile(_churn(spark, data_dir))
 
 
+def churn_scores_by_segment(spark, data_dir):
+    return outlook.churn_scores_by_segment(_rfm(spark, data_dir), churn_scores(spark, data_dir))
+
+
+def churn_outreach(spark, data_dir):
+    tx = _tx(spark, data_dir)
+    path = _experiment(spark, data_dir).save(new_work_dir(spark, "churn_model"))
+    return outlook.churn_outreach(tx, path)
+
+
+def customer_value_forecast(spark, data_dir):
+    tx = _tx(spark, data_dir)
+    cutoff = churn.resolve_cutoff(tx)
+    return outlook.customer_value_forecast(tx, churn.churn_dataset(tx, cutoff), cutoff)
+
+
+# --- products, returns and customer alerts -----------------------------------------------
+
+
+def returned_goods(spark, data_dir):
+    return returns.returned_goods(read_invoice_lines(spark, data_dir))
+
+
+def product_affinity(spark, data_dir):
+    return baskets.product_affinity(_tx(spark, data_dir))
+
+
+def product_recommendations(spark, data_dir):
+    tx = _tx(spark, data_dir)
+    return baskets.product_recommendations(tx, churn.resolve_cutoff(tx))
+
+
+def order_rate_alerts(spark, data_dir):
+    return order_rate.order_rate_alerts(features.order_rollup(_tx(spark, data_dir)))
+
+
+def segment_migration(spark, data_dir):
+    return migration.segment_migration(_tx(spark, data_dir))
+
+
 # --- clustering -------------------------------------------------------------------------
 
 
@@ -470,6 +517,10 @@ def all_sources_clean(spark, data_dir):
     return spark.read.parquet(f"{root}/clean").select("source", *LEDGER_COLUMNS, "revenue")
 
 
+def transactions_table(spark, data_dir):
+    return save_and_load(_tx(spark, data_dir), new_work_dir(spark, "transactions"))
+
+
 def ledger_incremental_load(spark, data_dir):
     return incremental.incremental_load(
         spark, read_invoice_lines(spark, data_dir), new_work_dir(spark, "ledger_load"), CATCH_UP_LOADS_PER_COMMIT

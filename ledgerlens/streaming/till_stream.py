@@ -26,9 +26,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import MONEY_TYPE, month_key
+from ledgerlens.functions.expressions import MONEY_TYPE, elapsed_days_floor, finite_or_null, month_key
+from ledgerlens.operators.churn import load_churn_model, score
 from ledgerlens.operators.cleaning import line_is_sale
-from ledgerlens.schema import LEDGER_COLUMNS, TILL_FEED_SCHEMA
+from ledgerlens.operators.features import customer_features
+from ledgerlens.schema import CHURN_FEATURES, LEDGER_COLUMNS, TILL_FEED_SCHEMA
+from ledgerlens.session import materialize
 from ledgerlens.sources.ledger import read_or_empty
 from ledgerlens.sources.till_feed import KEYS, check_payloads
 
@@ -90,13 +93,19 @@ def _run(
     out_root: str,
     max_files_per_trigger: int | None,
     partials: Callable[[DataFrame], DataFrame] | None = None,
+    on_partials: Callable[[int], None] | None = None,
 ) -> None:
-    """Work through everything landed since the last run with the same ``out_root``."""
+    """Work through everything landed since the last run with the same ``out_root``.
+
+    ``on_partials`` is called with the batch id after the partials of a batch are written.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def write_partials(new: DataFrame) -> None:
             tagged = partials(new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             tagged.write.mode("append").parquet(f"{out_root}/partials")
+            if on_partials is not None:
+                on_partials(batch_id)
 
         write_batch(batch, batch_id, out_root, write_partials if partials else None)
 
@@ -167,3 +176,56 @@ def stream_customer_totals(
         F.min("first_ts").alias("first_purchase"),
         F.max("last_ts").alias("last_purchase"),
     )
+
+
+ORDER_SCHEMA = f"customer_id bigint, invoice_no string, invoice_ts timestamp_ntz, revenue {MONEY_TYPE}, quantity bigint, last_ts timestamp_ntz"
+STATE_SCHEMA = (
+    "customer_id bigint, last_purchase timestamp_ntz, first_purchase timestamp_ntz, frequency bigint, monetary double, "
+    "total_items bigint, avg_order_value double, customer_lifetime_days bigint, avg_days_between_orders double, batch_id bigint"
+)
+
+
+def _as_orders(lines: DataFrame) -> DataFrame:
+    """Lines added up to one row per order, which again serves as a line."""
+    return lines.groupBy("customer_id", "invoice_no").agg(
+        F.min("invoice_ts").alias("invoice_ts"),
+        F.sum(F.col("revenue").cast(MONEY_TYPE)).alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.max("invoice_ts").alias("last_ts"),
+    )
+
+
+def stream_churn_scores(
+    spark: SparkSession, landing_dir: str, out_root: str, history: DataFrame, model_path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the churn probability of customers who buy at the tills current.
+
+    ``history`` holds the clean lines from before the feed, the same in every run with one
+    ``out_root``. Each batch renews the purchase features of the customers it touches, from
+    their earlier orders and all messages so far, and leaves the others alone. Recency depends
+    on today's end of the ledger, so it and the saved model are applied on reading, to everyone.
+    A missing model is an error before anything is read.
+    """
+    model = load_churn_model(model_path)
+    past = materialize(_as_orders(history))
+
+    def arrived() -> DataFrame:
+        return read_or_empty(spark, f"{out_root}/partials", f"{ORDER_SCHEMA}, batch_id bigint").distinct()
+
+    def renew(batch_id: int) -> None:
+        partials = arrived()
+        touched = partials.filter(F.col("batch_id") == batch_id).select("customer_id").distinct()
+        orders = past.unionByName(partials.drop("batch_id")).join(touched, "customer_id", "left_semi")
+        states = customer_features(orders, end_date=F.lit(None).cast("timestamp_ntz")).drop("recency")
+        states.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out_root}/states")
+
+    _run(spark, landing_dir, out_root, max_files_per_trigger, _as_orders, renew)
+    states = read_or_empty(spark, f"{out_root}/states", STATE_SCHEMA)
+    latest = F.max_by(F.struct(*states.columns[1:-1]), "batch_id").alias("state")
+    current = states.groupBy("customer_id").agg(latest).select("customer_id", "state.*")
+    end = past.select("last_ts").union(arrived().select("last_ts")).agg(F.max("last_ts").alias("end"))
+    tomorrow = F.col("end") + F.expr("interval 1 day")
+    current = current.join(F.broadcast(end)).withColumn("recency", elapsed_days_floor("last_purchase", tomorrow))
+    scored = score(model, current.select("customer_id", *[finite_or_null(c).alias(c) for c in CHURN_FEATURES]))
+    return current.select("customer_id", "last_purchase", "frequency", "monetary", "recency").join(
+        scored.select("customer_id", "churn_probability"), "customer_id")

@@ -5,7 +5,9 @@ import os
 import pytest
 
 from helpers import assert_frames_match, data, duck
-from ledgerlens.operators import analyses, churn, cleaning, cohorts, features, reports, segments
+from ledgerlens.operators import (
+    analyses, baskets, churn, cleaning, cohorts, features, migration, order_rate, reports, returns, segments,
+)
 from ledgerlens.plans import queries as q
 
 CASES = {
@@ -60,6 +62,10 @@ CASES = {
     "class_weights": churn.CLASS_WEIGHTS_SQL,
     "churn_summary": churn.CHURN_SUMMARY_SQL,
     "churn_profile": churn.CHURN_PROFILE_SQL,
+    "returned_goods": returns.RETURNED_GOODS_SQL,
+    "order_rate_alerts": order_rate.ORDER_RATE_ALERTS_SQL,
+    "product_affinity": baskets.PRODUCT_AFFINITY_SQL,
+    "segment_migration": migration.SEGMENT_MIGRATION_SQL,
 }
 
 

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data
-from ledgerlens.operators.cleaning import line_is_sale
+from ledgerlens.operators import churn
+from ledgerlens.operators.cleaning import clean_transactions, line_is_sale
+from ledgerlens.operators.features import customer_features
 from ledgerlens.schema import LEDGER_COLUMNS
-from ledgerlens.sources.ledger import read_table
+from ledgerlens.sources.ledger import read_invoice_lines, read_table
 from ledgerlens.sources.till_feed import parse_till_feed
 from ledgerlens.streaming import till_stream
 
@@ -86,3 +88,28 @@ def test_replayed_batch_adds_nothing(spark, feed, expected_clean, scratch):
     clean = spark.read.parquet(f"{scratch}/clean")
     assert seen == [expected_clean.count()] * 2 and clean.count() == seen[0]
     assert spark.read.parquet(f"{scratch}/quarantine").groupBy("msg_id").count().filter("count > 1").isEmpty()
+
+
+def test_churn_scores_follow_the_feed(spark, feed, expected_clean, scratch):
+    history = clean_transactions(read_invoice_lines(spark, data("sf0.001"))).cache()
+    matrix = churn.churn_matrix(churn.churn_dataset(history)).cache()
+    churn.fit_churn_model(matrix, churn.LOGISTIC).write().save(f"{scratch}/model")
+    months, landing, out = months_of(feed), f"{scratch}/landing", f"{scratch}/out"
+    run = lambda: till_stream.stream_churn_scores(spark, landing, out, history, f"{scratch}/model", max_files_per_trigger=5)
+    half = len(months) // 2
+    land(feed, landing, months[half:])
+    run()
+    land(feed, landing, months[:half])  # late messages, after a restart
+    got = {r["customer_id"]: tuple(r)[1:] for r in run().collect()}
+
+    both = history.select("customer_id", "invoice_no", "invoice_ts", "quantity", "revenue").unionByName(
+        expected_clean.select("customer_id", "invoice_no", "invoice_ts", "quantity", "revenue"))
+    now = customer_features(both).join(expected_clean.select("customer_id").distinct(), "customer_id", "left_semi")
+    scores = churn.score_with_saved(f"{scratch}/model", churn.churn_matrix(now.selectExpr("*", "0 AS churn")))
+    want = now.join(scores, "customer_id").select("customer_id", "last_purchase", "frequency", "monetary", "recency", "churn_probability")
+    want = {r["customer_id"]: tuple(r)[1:] for r in want.collect()}
+    assert set(got) == set(want) and len(got) > 10
+    for customer, row in want.items():
+        assert got[customer][0] == row[0] and got[customer][1:] == pytest.approx(row[1:])
+    with pytest.raises(churn.ChurnDataError):
+        till_stream.stream_churn_scores(spark, landing, f"{scratch}/other", history, f"{scratch}/missing")
