@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 SPACE_IN_RUN = re.compile(r"\s \s|\s \Z")
 BOUNDARY = re.compile(r"(?<=\S)(?= )|(?= \S)")
 LONGEST_KEPT = 64
-MOST_KEPT = 250_000
+MOST_KEPT = 800_000
 
 
 def special_tokens(tokenizer_json: str) -> dict[str, int]:
@@ -29,38 +29,49 @@ def special_tokens(tokenizer_json: str) -> dict[str, int]:
 
 def split_chunks(text: str) -> list[str]:
     """Cut ``text`` before its word-separating spaces; the parts join to the text again."""
-    if SPACE_IN_RUN.search(text):
+    if "\0" in text:
         return [c for c in BOUNDARY.split(text) if c]
-    first, *rest = text.split(" ")
-    return [first, *(" " + r for r in rest)] if first else [" " + r for r in rest]
+    chunks = mark_chunks(text).split("\0")
+    return chunks if chunks[0] else chunks[1:]
+
+
+def mark_chunks(text: str) -> str:
+    """``text``, which holds no NUL character, with one between its chunks."""
+    return "\0".join(BOUNDARY.split(text)) if SPACE_IN_RUN.search(text) else text.replace(" ", "\0 ")
 
 
 class ChunkTable:
     """Remembers a value for each chunk; unseen chunks are worked out in batches.
 
     ``compute`` takes a list of distinct chunks and returns one value for each.
-    Only chunks up to 64 characters are kept, and the table starts afresh when it
-    is full, so its memory is bounded whatever the texts hold.
+    Only chunks up to 64 characters are kept, and a full table keeps those that the
+    next texts need again, so its memory is bounded whatever the texts hold.
     """
 
     def __init__(self, compute: Callable[[list[str]], list]):
         self.compute = compute
         self.known: dict = {}
 
-    def values(self, texts: list[str]) -> Iterator[list]:
-        """The values of the chunks of each text, in order."""
-        chunked = [split_chunks(t) for t in texts]
+    def of(self, distinct: list[str]) -> list:
+        """The values of these distinct chunks."""
         if len(self.known) > MOST_KEPT:
-            self.known = {}
-        unseen = list(set(chain.from_iterable(chunked)).difference(self.known))
+            self.known = {chunk: self.known[chunk] for chunk in distinct if chunk in self.known}
+        unseen = [chunk for chunk in distinct if chunk not in self.known]
         if unseen:
             self.known.update(zip(unseen, self.compute(unseen)))
-        get = self.known.__getitem__
-        for chunks in chunked:
-            yield list(map(get, chunks))
+        found = list(map(self.known.__getitem__, distinct))
         for chunk in unseen:
             if len(chunk) > LONGEST_KEPT:
                 del self.known[chunk]
+        return found
+
+    def values(self, texts: list[str]) -> Iterator[list]:
+        """The values of the chunks of each text, in order."""
+        chunked = [split_chunks(t) for t in texts]
+        distinct = list(set(chain.from_iterable(chunked)))
+        get = dict(zip(distinct, self.of(distinct))).__getitem__
+        for chunks in chunked:
+            yield list(map(get, chunks))
 
 
 def slices(lengths: Iterable[int], most: int = 4_000_000) -> Iterator[tuple[int, int]]:

@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.chunks import ChunkTable, segments, small_batches, special_tokens
+from ledgerlens.llm.chunks import ChunkTable, mark_chunks, segments, small_batches, special_tokens
 from ledgerlens.session import materialize
 
 SEPARATOR = np.array([0], dtype="<u4").tobytes()
@@ -42,17 +43,18 @@ class Encoder:
             self.token_bytes[number] = len(token)
         self.table = ChunkTable(self._encode_chunks)
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         # Chunks that start with a space and a visible character are encoded some hundred at a time and cut by their bytes.
         out = [b""] * len(chunks)
-        joinable = [i for i, c in enumerate(chunks) if c[0] == " " and not c[1:2].isspace() and len(c) > 1]
-        for i in set(range(len(chunks))).difference(joinable):
-            out[i] = self._ids(chunks[i])
-        parts = ("".join([chunks[i] for i in joinable[start : start + JOINED]]) for start in range(0, len(joinable), JOINED))
-        ids = b"".join(map(self._ids, parts))
+        joinable = [i for i, c in enumerate(chunks) if c[:1] == " " and not c[1:2].isspace() and len(c) > 1]
+        alone = list(set(range(len(chunks))).difference(joinable))
+        for i, ids in zip(alone, self._ids([chunks[i] for i in alone])):
+            out[i] = ids.tobytes()
+        parts = ["".join([chunks[i] for i in joinable[start : start + JOINED]]) for start in range(0, len(joinable), JOINED)]
+        ids = b"".join(map(np.ndarray.tobytes, self._ids(parts)))
         ends = np.cumsum(self.token_bytes[np.frombuffer(ids, dtype="<u4")])
         begins = np.cumsum([0] + [len(chunks[i].encode()) for i in joinable])
         cuts = (4 * np.searchsorted(ends, begins, side="right")).tolist()
@@ -60,9 +62,27 @@ class Encoder:
             out[i] = ids[start:end]
         return out
 
+    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        """Encodes each distinct chunk once, then gathers the ids of all chunks from one array."""
+        # A part with NUL characters is one chunk, as they mark where chunks begin.
+        whole = ["\0" in p for p in parts]
+        marked = ["" if alone else mark_chunks(p) for p, alone in zip(parts, whole)]
+        chunks = pc.split_pattern(pa.array(marked, pa.large_string()), "\0")
+        words = chunks.flatten().dictionary_encode()
+        coded = self.table.of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)) // 4
+        word = words.indices.to_numpy()
+        lengths = sizes[word]
+        ends = np.cumsum(lengths)
+        places = np.repeat((np.cumsum(sizes) - sizes)[word] - ends + lengths, lengths) + np.arange(lengths.sum())
+        ids = np.frombuffer(b"".join(coded), dtype="<u4")[places]
+        cuts = np.r_[0, ends][chunks.offsets.to_numpy()].tolist()
+        for part, alone, start, end in zip(parts, whole, cuts, cuts[1:]):
+            yield self._ids([part])[0].tobytes() if alone else ids[start:end].tobytes()
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         cut = [segments(t, self.special) for t in texts]
-        coded = map(b"".join, self.table.values([s for parts in cut for s in parts[::2]]))
+        coded = self._encode_parts([s for parts in cut for s in parts[::2]])
         for parts in cut:
             yield b"".join(self.special[p] if i % 2 else next(coded) for i, p in enumerate(parts))
 
