@@ -65,7 +65,7 @@ def product_affinity(tx: DataFrame, min_orders: int = 100) -> DataFrame:
     return found.select(F.inline(F.array(*ways)))
 
 
-def product_recommendations(tx: DataFrame, cutoff, k: int = 10, neighbours: int = 50) -> DataFrame:
+def product_recommendations(tx: DataFrame, cutoff, k: int = 10, neighbours: int = 20) -> DataFrame:
     """The ``k`` products each customer is most likely to want next among those not bought before ``cutoff``.
 
     Two products are alike when the same customers, two at least, buy them (cosine of their buyers). A product's

@@ -60,9 +60,10 @@ def customer_value_forecast(tx: DataFrame, churn: DataFrame, cutoff, fraction: f
     rows = materialize(VectorAssembler(inputCols=SPEND_FEATURES, outputCol="features").transform(rows))
     train = rows.filter("split = 'train'")
     result = [F.col(c) for c in ("customer_id", "split", "future_revenue")]
-    if not train.agg(F.sum("future_revenue")).first()[0]:
+    usual = train.agg(F.avg("future_revenue")).first()[0]
+    if not usual:
         return rows.select(*result, F.lit(0.0).alias("predicted_revenue"))
-    model = GeneralizedLinearRegression(
-        family="poisson", link="log", labelCol="future_revenue", predictionCol="predicted_revenue", maxIter=100, tol=1e-8
-    ).fit(train)
-    return model.transform(rows).select(*result, "predicted_revenue")
+    # Measured in the usual revenue, so that the fit starts near its end.
+    model = GeneralizedLinearRegression(family="poisson", link="log", labelCol="relative", predictionCol="expected", maxIter=100, tol=1e-8)
+    fitted = model.fit(train.withColumn("relative", F.col("future_revenue") / usual))
+    return fitted.transform(rows).select(*result, (F.col("expected") * usual).alias("predicted_revenue"))
