@@ -7,7 +7,8 @@ corrected against those edges, so a value exactly on an edge always lands in
 the bin whose ``bin_lo`` equals it. When all values are equal there is a
 single bin 0 with ``bin_lo = bin_hi``. Every bin is reported, empty ones with
 a zero count: the bins come from ``sequence`` on the per-key statistics row and
-are joined to the counts on (key, bin).
+are joined to the counts on (key, bin). Keys are features, segments and the like: few
+enough that their edges and caps, one row for each, travel to the values.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def cap_at_quantile(long: DataFrame, keys: Sequence[str], p: float = 0.95) -> Da
     caps = exact_quantiles(long, ["value"], [p], group_by=list(keys)).select(
         *keys, F.col("value").alias("_cap")
     )
-    return long.join(caps, on=list(keys)).withColumn(
+    # One row per key; the values stay where they are.
+    return long.join(F.broadcast(caps), on=list(keys)).withColumn(
         "value", F.least(F.col("value"), F.col("_cap"))
     ).drop("_cap")
 
@@ -70,7 +72,7 @@ def histogram(
         .otherwise(raw)
     )
     counts = (
-        long.join(stats, on=edges)
+        long.join(F.broadcast(stats), on=edges)
         .withColumn("bin", fixed.cast("int"))
         .groupBy(*keys, "bin")
         .agg(F.count("*").cast("bigint").alias("count"))

@@ -203,6 +203,8 @@ class ForestSettings:
     # Memory for node statistics per pass over the data; more memory lets one
     # pass grow more nodes of the 250 trees at once.
     max_memory_mb: int = 1024
+    # Most customers that the trees are grown from, drawn by a hash of their id; all are scored.
+    max_rows: int = 2_000_000
 
 
 def fit_churn_model(
@@ -239,6 +241,8 @@ def fit_churn_model(
         )
     elif kind == FOREST:
         fs = forest or ForestSettings()
+        if prepared.count() > fs.max_rows:
+            prepared = prepared.orderBy(F.xxhash64("customer_id"), "customer_id").limit(fs.max_rows)
         clf = RandomForestClassifier(
             featuresCol="features",
             labelCol="churn",

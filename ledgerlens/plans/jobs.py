@@ -33,6 +33,9 @@ from ledgerlens.operators.cohorts import cohort_retention
 from ledgerlens.operators.features import customer_features
 from ledgerlens.operators.segments import rfm_segments
 from ledgerlens.session import checkpoint_root
+from ledgerlens.sources.ledger import read_or_empty
+
+RUNS_SCHEMA = "job string, run_id string, path string, finished_at timestamp"
 
 BATCH_TABLES = [
     "clean_transactions",
@@ -69,15 +72,12 @@ def new_run(root: str) -> RunFolder:
 
 def publish(spark: SparkSession, run: RunFolder, job: str) -> None:
     spark.createDataFrame(
-        [(job, run.run_id, run.path, dt.datetime.now())], "job string, run_id string, path string, finished_at timestamp"
+        [(job, run.run_id, run.path, dt.datetime.now())], RUNS_SCHEMA
     ).coalesce(1).write.mode("append").parquet(f"{run.root.rstrip('/')}/runs_log")
 
 
 def latest_run(spark: SparkSession, root: str, job: str) -> str | None:
-    try:
-        runs = spark.read.parquet(f"{root.rstrip('/')}/runs_log")
-    except Exception:
-        return None
+    runs = read_or_empty(spark, f"{root.rstrip('/')}/runs_log", RUNS_SCHEMA)
     row = runs.filter(F.col("job") == job).orderBy(F.desc("finished_at")).first()
     return row["path"] if row else None
 
