@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.expressions import SPACES, bind, words
 
 WINDOW = 8
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish; texts in other languages need none of them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the be to of and that have with is in it for on was as at by this are from "
     "der die das und ist nicht mit ein zu den von sich auf für "
@@ -74,12 +75,14 @@ def repeated_words(tokens: Column) -> Column:
     return F.when(F.size(tokens) > WINDOW, bind(bind(hashes, windows), count)).otherwise(0).cast("long")
 
 
-def quality_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def quality_measures(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Add a struct column ``quality`` with the counts and ratios of each text.
 
-    A null text has no words; ratios over no words or lines are 0.
+    A null text has no words; ratios over no words or lines are 0. The share of stop words is 1
+    for a text whose language is known to have others.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    other_language = F.coalesce(~F.col(lang_col).isin(*STOP_WORD_LANGUAGES), F.lit(False))
 
     def measure(tokens: Column, lines: Column) -> Column:
         n, n_lines = F.size(tokens), F.size(lines)
@@ -106,7 +109,8 @@ def quality_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             per(symbols, n).alias("symbols_per_word"),
             per(characters("!"), n).alias("exclamations_per_word"),
             per(F.size(F.filter(tokens, lambda w: w.rlike(r"\p{L}"))), n).alias("lettered_words"),
-            per(F.size(F.filter(tokens, lambda w: F.lower(w).isin(STOP_WORDS))), n).alias("stop_words"),
+            F.when(other_language, 1.0).otherwise(
+                per(F.size(F.filter(tokens, lambda w: F.lower(w).isin(STOP_WORDS))), n)).alias("stop_words"),
             per(F.size(F.filter(tokens, lambda w, i: F.get(tokens, i - 1) == w)), n).alias("doubled_words"),
             per(duplicates, n_lines).alias("duplicate_lines"),
             share(lambda line: line.rlike(r"^\s*[-*•‣]")).alias("bullet_lines"),
@@ -119,7 +123,8 @@ def quality_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def quality_verdicts(
-    docs: DataFrame, thresholds: dict[str, tuple[float, float]] | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, thresholds: dict[str, tuple[float, float]] | None = None, id_col: str = "doc_id", text_col: str = "text",
+    lang_col: str = "lang",
 ) -> DataFrame:
     """Measure every document and say whether it is kept, and by which rules not.
 
@@ -127,7 +132,7 @@ def quality_verdicts(
     the words in repeated windows), kept, and failed_rules. A null or empty text has no
     words and is not kept. Repeated rows and null ids are judged like any other row.
     """
-    q = quality_measures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).select("id", "quality.*")
+    q = quality_measures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))).select("id", "quality.*")
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     limits = THRESHOLDS if thresholds is None else thresholds
     failed = F.array_compact(
@@ -140,9 +145,9 @@ def quality_verdicts(
     )
 
 
-def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def keep_good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The documents that pass the rules, with their columns as they were."""
-    given = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    given = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     q = quality_measures(given)
     good = (F.col("quality.n_words") >= 20) & (100 * F.col("quality.n_repeat_words") <= 30 * F.col("quality.n_words"))
     for name, (low, high) in THRESHOLDS.items():

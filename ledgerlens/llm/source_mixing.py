@@ -52,15 +52,16 @@ def share_out(budget: float, supplies: dict[Path, float], weights: dict[Path, fl
 
 def mix_sources(
     docs: DataFrame, levels: dict, weights: Callable[[dict[Path, float]], dict[Path, float]], budget: int | None = None, epochs: int = 2, seed: int = 42,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", mix_col: str = "mix",
 ) -> DataFrame:
     """Select documents so that the nodes of the tree hold their target share of the words.
 
     ``levels`` maps names to the columns or expressions of the tree from the top; null
     stands for a node "unknown". ``weights`` makes the weights of the words in each leaf. ``budget`` is in words and defaults to all that is there.
-    The number of leaves must fit the driver. Returns the given columns and ``mix``, a struct
+    The number of leaves must fit the driver. Returns the given columns and ``mix_col``, a struct
     of the levels, the epoch (from 0) and n_tokens; a document stands once for each epoch that
-    takes it. A null or empty text has no words and goes with its bucket. An empty table gives an empty result.
+    takes it. A given column of that name is replaced. A null or empty text has no words and goes with
+    its bucket. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     leaf = F.array(*(F.coalesce(F.expr(e) if isinstance(e, str) else e, F.lit("unknown")) for e in levels.values()))
@@ -94,7 +95,8 @@ def mix_sources(
     taken = rest.unionByName(split).withColumn("times", F.col("whole") + F.col("more")).filter("times > 0")
     taken = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     names = [F.get("leaf", F.lit(i)).alias(name) for i, name in enumerate(levels)]
-    return taken.select("row.*", F.struct(*names, "epoch", "n_tokens").alias("mix"))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != mix_col.lower()]
+    return taken.select(*kept, F.struct(*names, "epoch", "n_tokens").alias(mix_col))
 
 
 # A source's family (the name without its number) is its domain.

@@ -61,9 +61,10 @@ def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         F.lit("WARC/1.0\r\n"),
         field("WARC-Type", F.when(~first, "continuation").when(F.col("revisit"), "revisit").otherwise("response")),
         field("WARC-Record-ID", F.when(first, name(F.col("id"))).otherwise(segment_name)),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Target-URI", F.col("url"), F.col("url") != ""),
         field("WARC-Refers-To", name(F.col("kept")), F.col("revisit")),
+        field("WARC-Profile", F.lit("http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"), F.col("revisit")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")), first),
         field("X-Payload-Length", F.col("bytes"), first),
         field("WARC-Segment-Number", F.col("segment") + 1, segmented),
