@@ -5,21 +5,24 @@ own in every state. Each round of Baum-Welch runs over all training texts from t
 token to their last. A text's score is its exact likelihood by the scaled forward recursion.
 
 The vocabulary may be larger than a task's memory. The most frequent words travel to the
-tasks with the model. The expected counts of all others stay in a Spark table with one row
-for each word of a batch of texts: they are added up by word and sent back to the batches
-that hold the word.
+tasks with the model. Of the others, those that only one batch of texts holds keep their
+expected counts with that batch. The rest are added up by word and sent back to the batches
+that hold them. Counts travel as packed arrays, many words to a row.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.chunks import slices
@@ -28,12 +31,17 @@ from ledgerlens.llm.language_id import held_out
 from ledgerlens.session import materialize
 
 STATES = 8
-SENT_WORDS = 200_000
-BATCH_CHARACTERS = 8_000_000
+SENT_WORDS = 1_000_000
+BATCH_CHARACTERS = 16_000_000
 TOKENS_AT_ONCE = 400_000
+# Words in a row of expected counts on their way to the model, rows added up by one task, and rare words in a group.
+ROW_WORDS = 1 << 14
+ROWS_AT_ONCE = 64
+GROUP_WORDS = 1_000_000
 END = b""
-COLUMNS = [f"e{k}" for k in range(STATES)]
-COUNTS = ", ".join(f"{c} double" for c in COLUMNS)
+# Rows of expected counts: of words that travel with the model (sent), of a batch's own words, and of those that
+# training batches share or held-out ones ask for (own, shared, asked).
+COUNTS = "kind string, part long, batch long, places binary, numbers binary, counts binary"
 
 
 def tokenize(text: str) -> list[bytes]:
@@ -41,6 +49,24 @@ def tokenize(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
+def pack(values: np.ndarray, kind: type) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values, dtype=kind).tobytes())
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), dtype=kind)
+
+
+def row(kind: str, part: int, batch: int, places: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> dict:
+    packed = {"places": pack(places, np.int32), "numbers": pack(numbers, np.int32), "counts": pack(counts, np.float32)}
+    return {"kind": kind, "part": part, "batch": batch} | packed
+
+
+def table(rows: list[dict]) -> pa.Table:
+    kinds = {"kind": pa.string(), "part": pa.int64(), "batch": pa.int64()}
+    return pa.Table.from_pylist(rows, pa.schema(kinds | {c: pa.binary() for c in ("places", "numbers", "counts")}))
+
+
 class Model:
     """Start and transition probabilities, and the expected counts of the frequent words in each state.
 
@@ -57,9 +83,9 @@ class Model:
         moves = np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1))
         return Model(np.full(STATES, 1 / STATES), moves, counts, np.full(STATES, n / STATES), distinct)
 
-    def emissions(self, rare: np.ndarray) -> np.ndarray:
-        """Emission probabilities of the frequent words and then of those with the expected counts ``rare``."""
-        return (np.vstack([self.counts, rare]) + 1 / STATES) / self.sizes
+    def emissions(self, rare: np.ndarray, sent: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Emission probabilities of the frequent words ``sent`` and then of those with the expected counts ``rare``."""
+        return (np.vstack([self.counts[sent], rare]) + 1 / STATES) / self.sizes
 
 
 class Texts:
@@ -116,12 +142,14 @@ class Texts:
         return ahead[:first].sum(0), moves, np.stack(emitted, axis=1)
 
 
-def encode_texts(given: DataFrame, known: list[str]) -> DataFrame:
-    """Batches of texts as numbers: the place of a word in ``known``, or after those its place in the batch's ``rare``.
+def encode_texts(given: DataFrame, known: list[bytes]) -> DataFrame:
+    """Batches of texts as numbers, with the words that they stand for.
 
-    Training and held-out texts go to batches of their own. ``rare`` holds words and how often they occur.
+    Numbers begin with the batch's words that are in ``known``; ``sent`` holds their places there.
+    The words after those are in ``rare``, and ``times`` says how often they occur. Training and
+    held-out texts go to batches of their own.
     """
-    shared = given.sparkSession.sparkContext.broadcast({w.encode(): i for i, w in enumerate(known)})
+    shared = given.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(known)})
     kind = given.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,93 +161,184 @@ def encode_texts(given: DataFrame, known: list[str]) -> DataFrame:
                     local: dict[bytes, int] = {}
                     lengths, symbols = [], []
                     for text in part["text"][a:b]:
-                        tokens = tokenize(text.as_py())
-                        found = [place[t] if t in place else len(place) + local.setdefault(t, len(local)) for t in tokens]
+                        found = [local.setdefault(t, len(local)) for t in tokenize(text.as_py())]
                         lengths.append(len(found))
                         symbols.append(np.array(found, dtype=np.int32))
-                    flat = np.concatenate(symbols)
-                    counts = np.bincount(flat[flat >= len(place)] - len(place), minlength=len(local))
-                    rare = pa.StructArray.from_arrays([pa.array([w.decode() for w in local], pa.string()), pa.array(counts, pa.int64())], ["word", "c"])
-                    whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([number]), pa.array([flag]), whole(part["id"][a:b]), whole(rare),
-                            pa.array([np.array(lengths, dtype=np.int64).tobytes()]), pa.array([flat.tobytes()]),
-                        ],
-                        ["batch", "held_out", "ids", "rare", "lengths", "symbols"],
-                    )
+                    places = np.array([place.get(w, len(place)) for w in local])
+                    order = np.argsort(places, kind="stable")
+                    flat = np.argsort(order)[np.concatenate(symbols)]
+                    n_sent, names = int((places < len(place)).sum()), list(local)
+                    columns = {
+                        "batch": number, "held_out": flag, "lengths": pack(lengths, np.int64), "symbols": pack(flat, np.int32),
+                        "sent": pack(places[order[:n_sent]], np.int32),
+                        "rare": zstandard.compress(b"\n".join(names[i] for i in order[n_sent:])),
+                        "times": pack(np.bincount(flat, minlength=len(local))[n_sent:], np.int64),
+                    }
+                    ids = pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), part["id"][a:b])
+                    yield pa.RecordBatch.from_arrays([ids, *(pa.array([v]) for v in columns.values())], ["ids", *columns])
                     number += 1
 
-    schema = f"batch long, held_out boolean, ids array<{kind}>, rare array<struct<word:string,c:long>>, lengths binary, symbols binary"
+    schema = f"ids array<{kind}>, batch long, held_out boolean, lengths binary, symbols binary, sent binary, rare binary, times binary"
     # Dealt by batch once, so that the counts can come to the texts in every round.
     partitions = int(given.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return materialize(given.mapInArrow(encode, schema).repartition(partitions, "batch"))
 
 
-def unpack(batch: pa.Table, rare: pa.Table) -> tuple[np.ndarray, Iterator[tuple[int, int, np.ndarray, np.ndarray]]]:
-    """The expected counts of a batch's rare words, and its texts in parts: first text, last, symbols and lengths."""
-    counts = np.zeros((len(batch["rare"][0]), STATES))
-    counts[rare["place"].to_numpy()] = stack(rare)
-    lengths, symbols = (np.frombuffer(batch[c][0].as_py(), dtype=d) for c, d in (("lengths", np.int64), ("symbols", np.int32)))
-    ends = np.r_[0, np.cumsum(lengths)]
-    return counts, ((a, b, symbols[ends[a] : ends[b]], lengths[a:b]) for a, b in slices(lengths.tolist(), TOKENS_AT_ONCE))
+def spread_by_chance(names: list[bytes], times: np.ndarray) -> np.ndarray:
+    """How often each word occurs, spread over the states in shares that depend on the word alone."""
+    drawn = np.frombuffer(b"".join(blake2b(w, digest_size=2 * STATES).digest() for w in names), dtype=np.uint16)
+    chance = -np.log((drawn.reshape(-1, STATES) + 0.5) / (1 << 16))
+    return chance / chance.sum(1, keepdims=True) * np.asarray(times)[:, None]
+
+
+def link_rare_words(encoded: DataFrame, groups: int) -> DataFrame:
+    """First expected counts of each batch's rare words, apart for words of its own and for those shared with other batches.
+
+    Held-out batches ask for their words without a count of their own. Words that training has not seen are left out.
+    """
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for given in batch.to_pylist():
+                names = np.array(zstandard.decompress(given["rare"]).split(b"\n"), dtype=object)
+                times = unpack(given["times"], np.int64)
+                group = np.fromiter(map(crc32, names), np.int64, len(names)) % groups
+                order = np.argsort(group, kind="stable")[: len(times)]
+                for places in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                    if len(times):
+                        columns = {
+                            "part": int(group[places[0]]), "batch": given["batch"], "held_out": given["held_out"],
+                            "rare": zstandard.compress(b"\n".join(names[places])),
+                            "places": pack(places, np.int32), "times": pack(times[places], np.int64),
+                        }
+                        yield pa.RecordBatch.from_pylist([columns])
+
+    def link(dealt: pa.Table) -> pa.Table:
+        number: dict[bytes, int] = {}
+        rows, numbers = dealt.to_pylist(), []
+        for r in rows:
+            numbers.append(np.array([number.setdefault(w, len(number)) for w in zstandard.decompress(r["rare"]).split(b"\n")]))
+        batches, trained = np.zeros(len(number), np.int64), np.zeros(len(number), bool)
+        for r, n in zip(rows, numbers):
+            batches[n] += 1
+            trained[n] |= not r["held_out"]
+        shares, out = spread_by_chance(list(number), np.ones(len(number))), []
+        for r, n in zip(rows, numbers):
+            places, times = unpack(r["places"], np.int32), unpack(r["times"], np.int64) * (not r["held_out"])
+            for kind, chosen in (("own", batches[n] == 1), ("asked" if r["held_out"] else "shared", batches[n] > 1)):
+                chosen &= trained[n]
+                if chosen.any():
+                    counts = shares[n[chosen]] * times[chosen, None]
+                    out.append(row(kind, r["part"], r["batch"], places[chosen], n[chosen], counts))
+        return table(out)
+
+    dealt = encoded.select("batch", "held_out", "rare", "times").mapInArrow(
+        deal, "part long, batch long, held_out boolean, rare binary, places binary, times binary"
+    )
+    return materialize(dealt.groupBy("part").applyInArrow(link, COUNTS))
+
+
+def add_up(given: pa.Table) -> tuple[list[dict], list[np.ndarray], np.ndarray, np.ndarray]:
+    """Rows of counts, the places of their words among the distinct numbers, those numbers and their sums."""
+    rows = given.to_pylist()
+    numbers = [unpack(r["numbers"], np.int32) for r in rows]
+    distinct, at = np.unique(np.concatenate(numbers), return_inverse=True)
+    counts = np.concatenate([unpack(r["counts"], np.float32) for r in rows]).reshape(-1, STATES)
+    sums = np.stack([np.bincount(at, weights=counts[:, k], minlength=len(distinct)) for k in range(STATES)], axis=1)
+    return rows, np.split(at, np.cumsum([len(n) for n in numbers])[:-1]), distinct, sums
+
+
+def return_sums(counted: DataFrame) -> DataFrame:
+    """Give every batch the sums over all batches for the words it shares; its own words stay as they are."""
+
+    def answer(given: pa.Table) -> pa.Table:
+        rows, at, _, sums = add_up(given)
+        return table([r | {"counts": pack(sums[a], np.float32)} for r, a in zip(rows, at)])
 
-def spread_by_chance() -> list[Column]:
-    """The count ``c`` of a ``word`` spread over the states, in the same shares wherever the word occurs."""
-    chance = [-F.log((F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1 << 24)) + 0.5) / (1 << 24)) for k in range(STATES)]
-    return [(F.col("c") * x / sum(chance[1:], chance[0])).alias(name) for name, x in zip(COLUMNS, chance)]
+    shared = counted.filter("kind = 'shared'").groupBy("part").applyInArrow(answer, COUNTS)
+    return counted.filter("kind = 'own'").unionByName(shared)
 
 
-def stack(table: pa.Table) -> np.ndarray:
-    return np.stack([table[c].to_numpy() for c in COLUMNS], axis=1)
+def gather_sent(counted: DataFrame, batches: int, size: int) -> np.ndarray:
+    """Sums of the rows that go to the model, merged a bounded number of rows at a time."""
 
+    def merge(given: pa.Table) -> pa.Table:
+        rows, _, numbers, sums = add_up(given)
+        return table([row("sent", rows[0]["part"], rows[0]["batch"], np.empty(0), numbers, sums)])
 
-def by_batch(counted: DataFrame) -> DataFrame:
-    """For each rare word of each batch its expected counts in the whole corpus; other rows are left out."""
-    of_word = Window.partitionBy("word")
-    return counted.filter("word is not null").select("batch", "place", *(F.sum(c).over(of_word).alias(c) for c in COLUMNS))
+    sent = counted.filter("kind = 'sent'")
+    while batches > 1:
+        batches = math.ceil(batches / ROWS_AT_ONCE)
+        sent = sent.groupBy("part", F.pmod(F.xxhash64("batch", F.lit(batches)), F.lit(batches))).applyInArrow(merge, COUNTS)
+    sums = np.zeros((size, STATES))
+    for r in sent.select("numbers", "counts").toArrow().to_pylist():
+        sums[unpack(r["numbers"], np.int32)] = unpack(r["counts"], np.float32).reshape(-1, STATES)
+    return sums
+
+
+def open_batch(batch: pa.Table, counted: pa.Table) -> tuple[np.ndarray, np.ndarray, list[dict], Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """A batch's frequent words, the expected counts of its rare ones, their rows, and its texts in parts: symbols and lengths."""
+    given, rows = batch.to_pylist()[0], counted.to_pylist()
+    counts = np.zeros((len(unpack(given["times"], np.int64)), STATES))
+    for r in rows:
+        counts[unpack(r["places"], np.int32)] = unpack(r["counts"], np.float32).reshape(-1, STATES)
+    lengths, symbols = unpack(given["lengths"], np.int64), unpack(given["symbols"], np.int32)
+    ends = np.r_[0, np.cumsum(lengths)]
+    parts = ((symbols[ends[a] : ends[b]], lengths[a:b]) for a, b in slices(lengths.tolist(), TOKENS_AT_ONCE))
+    return unpack(given["sent"], np.int32), counts, rows, parts
 
 
 def train(encoded: DataFrame, first: Model, counted: DataFrame, distinct: int, rounds: int = 4) -> tuple[Model, DataFrame]:
-    """Baum-Welch over all batches; returns the model and the expected counts of each batch's rare words."""
-    context, model, size = encoded.sparkSession.sparkContext, first, len(first.counts)
+    """Baum-Welch over all batches; returns the model and what each batch counted for its rare words."""
+    context, model, size, batches = encoded.sparkSession.sparkContext, first, len(first.counts), encoded.count()
     for _ in range(rounds):
         current = context.broadcast(model)
 
-        def count(batch: pa.Table, rare: pa.Table) -> pa.Table:
-            model = current.value
-            counts, parts = unpack(batch, rare)
-            emissions = model.emissions(counts)
+        def count(batch: pa.Table, counted: pa.Table) -> pa.Table:
+            model, number = current.value, batch["batch"][0].as_py()
+            sent, rare, rows, parts = open_batch(batch, counted)
+            emissions = model.emissions(rare, sent)
             start, moves, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros(emissions.shape)
-            for _, _, symbols, lengths in parts:
+            for symbols, lengths in parts:
                 for total, part in zip((start, moves, emitted), Texts(symbols, lengths).expected(model, emissions)):
                     total += part
-            sums = np.vstack([emitted[:size], moves, start, emitted.sum(0)])
-            used, n = np.flatnonzero(sums.any(1)), len(counts)
-            sums = np.vstack([sums[used], emitted[size:]])
-            whole = pa.nulls(len(used), pa.int64())
-            words = batch["rare"].combine_chunks().flatten().field("word").cast(pa.string())
-            columns = {
-                "row": pa.concat_arrays([pa.array(used, pa.int64()), pa.nulls(n, pa.int64())]),
-                "word": pa.concat_arrays([pa.nulls(len(used), pa.string()), words]),
-                "batch": pa.concat_arrays([whole, pa.array(np.full(n, batch["batch"][0].as_py()), pa.int64())]),
-                "place": pa.concat_arrays([whole, pa.array(np.arange(n), pa.int64())]),
-            }
-            return pa.table(columns | {c: sums[:, k] for k, c in enumerate(COLUMNS)})
-
-        pairs = encoded.groupBy("batch").cogroup(by_batch(counted).groupBy("batch"))
-        result = pairs.applyInArrow(count, f"row long, word string, batch long, place long, {COUNTS}").persist(StorageLevel.DISK_ONLY)
-        gathered = result.filter("row is not null").groupBy("row").agg(*(F.sum(c).alias(c) for c in COLUMNS)).toArrow()
-        counted.unpersist()
-        counted = result
-        sums = np.zeros((size + STATES + 2, STATES))
-        sums[gathered["row"].to_numpy()] = stack(gathered)
+            # The moves, starts and totals follow the frequent words.
+            numbers = np.r_[sent, size : size + STATES + 2]
+            sums, rare = np.vstack([emitted[: len(sent)], moves, start, emitted.sum(0)]), emitted[len(sent) :]
+            out = [r | {"counts": pack(rare[unpack(r["places"], np.int32)], np.float32)} for r in rows]
+            for chosen in np.split(np.arange(len(numbers)), np.flatnonzero(np.diff(numbers // ROW_WORDS)) + 1):
+                part = int(numbers[chosen[0]]) // ROW_WORDS
+                out.append(row("sent", part, number, np.empty(0), numbers[chosen], sums[chosen]))
+            return table(out)
+
+        pairs = encoded.groupBy("batch").cogroup(return_sums(counted).groupBy("batch"))
+        result = pairs.applyInArrow(count, COUNTS).persist(StorageLevel.MEMORY_AND_DISK)
+        sums = gather_sent(result, batches, size + STATES + 2)
+        counted = materialize(result.filter("kind <> 'sent'"))
+        result.unpersist()
+        current.unpersist()
         moves, start = sums[size:-2] + 0.1, sums[-2] + 0.1
-        model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), sums[:size], sums[-1], distinct)
+        model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), sums[:size].astype(np.float32), sums[-1], distinct)
     return model, counted
 
 
+def frequent_words(counts: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """At most SENT_WORDS words, all those above some count, and the end token; the most frequent first."""
+    level = F.floor(F.log("c") * 10)
+    room, lowest = SENT_WORDS, math.inf
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            break
+        lowest = r["level"]
+    found = counts.filter((level >= F.lit(float(lowest))) & (F.col("word") != "")).toArrow()
+    ends = counts.filter("word = ''").first()
+    times = np.r_[ends["c"] if ends else 0, found["c"].to_numpy()].astype(np.float64)
+    names = [END, *(w.encode() for w in found["word"].to_pylist())]
+    order = np.argsort(-times, kind="stable")
+    return [names[i] for i in order], times[order]
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 7, fold: int = 2) -> DataFrame:
     """Train on the documents outside one fold and score all of them.
 
@@ -232,30 +351,26 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     given = docs.select(F.col(id_col).alias("id"), text.alias("text"), held_out(id_col, folds, fold).alias("held_out"))
     training = given.filter("not held_out").select("text")
     tokens = training.select(F.explode(F.concat(words(lower_ascii(F.col("text"))), F.array(F.lit("")))).alias("word"))
-    counts = tokens.groupBy("word").agg(F.count("*").alias("c")).persist(StorageLevel.DISK_ONLY)
+    counts = tokens.groupBy("word").agg(F.count("*").alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
     n, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    known = counts.orderBy(F.desc("c"), "word").limit(SENT_WORDS).select("word", "c", *spread_by_chance()).toArrow()
+    known, frequent = frequent_words(counts)
     counts.unpersist()
-    frequent = known["c"].to_numpy().astype(np.float64)
-
-    encoded = encode_texts(given, known["word"].to_pylist())
-    uses = encoded.select("batch", "held_out", F.posexplode("rare").alias("place", "rare"))
-    uses = uses.select("held_out", "rare.word", "batch", F.col("place").cast("long").alias("place"), F.col("rare.c").alias("c"))
-    first = uses.filter("not held_out").select("word", "batch", "place", *spread_by_chance())
-    model, counted = train(encoded.filter("not held_out"), Model.first(stack(known), n, distinct), first, distinct)
 
-    asked = uses.filter("held_out").select("word", "batch", "place", *(F.lit(0.0).alias(c) for c in COLUMNS))
-    counted = counted.select(asked.columns).unionByName(asked)
+    encoded = encode_texts(given, known)
+    first = Model.first(spread_by_chance(known, frequent).astype(np.float32), n, distinct)
+    links = link_rare_words(encoded, 1 + int(n - frequent.sum()) // GROUP_WORDS)
+    model, counted = train(encoded.filter("not held_out"), first, links.filter("kind <> 'asked'"), distinct)
+    asked = links.filter("kind = 'asked'").withColumn("kind", F.lit("shared"))
     shared = docs.sparkSession.sparkContext.broadcast((model, frequent))
 
-    def score(batch: pa.Table, rare: pa.Table) -> pa.Table:
+    def score(batch: pa.Table, counted: pa.Table) -> pa.Table:
         model, frequent = shared.value
-        counts, parts = unpack(batch, rare)
-        emissions = model.emissions(counts)
+        sent, rare, _, parts = open_batch(batch, counted)
+        emissions = model.emissions(rare, sent)
         # A word's expected counts in all states add up to its count.
-        occurs = np.r_[frequent, np.rint(counts.sum(1))]
+        occurs = np.r_[frequent[sent], np.rint(rare.sum(1))]
         logs, out = np.log10(occurs + 1), []
-        for _, _, symbols, lengths in parts:
+        for symbols, lengths in parts:
             text = np.repeat(np.arange(len(lengths)), lengths)
             seen, base = (np.bincount(text, weights=w[symbols], minlength=len(lengths)) for w in (occurs > 0, logs))
             out.append(np.stack([lengths, seen, base, Texts(symbols, lengths).likelihoods(model, emissions)]))
@@ -267,7 +382,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         })
 
     kind = given.schema["id"].dataType.simpleString()
-    pairs = encoded.groupBy("batch").cogroup(by_batch(counted).groupBy("batch"))
+    pairs = encoded.groupBy("batch").cogroup(return_sums(counted.unionByName(asked)).groupBy("batch"))
     scored = pairs.applyInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double")
     return scored.select(
         F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
