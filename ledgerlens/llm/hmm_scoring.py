@@ -50,11 +50,14 @@ def tokenize(text: str) -> list[bytes]:
 
 
 def pack(values: np.ndarray, kind: type) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values, dtype=kind).tobytes())
+    """Compressed numbers: the first bytes of all, then the second bytes, and so on, as these are alike."""
+    raw = np.ascontiguousarray(values, dtype=kind).reshape(-1, 1).view(np.uint8)
+    return zstandard.compress(raw.T.tobytes())
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), dtype=kind)
+    raw = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(raw.T).reshape(-1).view(kind)
 
 
 def row(kind: str, part: int, batch: int, places: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> dict:
@@ -179,9 +182,15 @@ def encode_texts(given: DataFrame, known: list[bytes]) -> DataFrame:
                     number += 1
 
     schema = f"ids array<{kind}>, batch long, held_out boolean, lengths binary, symbols binary, sent binary, rare binary, times binary"
-    # Dealt by batch once, so that the counts can come to the texts in every round.
-    partitions = int(given.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(given.mapInArrow(encode, schema).repartition(partitions, "batch"))
+    # Dealt by batch once, so that the counts can come to the texts in every round. An adaptive plan
+    # would not tell the later ones how the rows are dealt, and each round would move all texts again.
+    conf = given.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return materialize(given.mapInArrow(encode, schema).repartition(int(conf.get("spark.sql.shuffle.partitions")), "batch"))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def spread_by_chance(names: list[bytes], times: np.ndarray) -> np.ndarray:
