@@ -25,6 +25,8 @@ from ledgerlens.operators import (
     order_rate,
     outlook,
     reports,
+    repurchase,
+    restatement,
     returns,
     segments,
 )
@@ -429,6 +431,24 @@ def segment_migration(spark, data_dir):
     return migration.segment_migration(_tx(spark, data_dir))
 
 
+def repeat_purchase_curve(spark, data_dir):
+    tx = _tx(spark, data_dir)
+    return repurchase.repeat_purchase_curve(features.order_gaps(features.order_rollup(tx)), features.latest_line_ts(tx))
+
+
+def gateway_products(spark, data_dir):
+    tx = _tx(spark, data_dir)
+    return repurchase.gateway_products(tx, features.order_rollup(tx))
+
+
+def reorder_reminders(spark, data_dir):
+    return repurchase.reorder_reminders(_tx(spark, data_dir))
+
+
+def revenue_restatement(spark, data_dir):
+    return restatement.revenue_restatement(read_invoice_lines(spark, data_dir))
+
+
 # --- clustering -------------------------------------------------------------------------
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from helpers import assert_frames_match, data, duck
 from ledgerlens.operators import (
-    analyses, baskets, churn, cleaning, cohorts, features, migration, order_rate, reports, returns, segments,
+    analyses, baskets, churn, cleaning, cohorts, features, migration, order_rate, reports, repurchase, restatement, returns,
+    segments,
 )
 from ledgerlens.plans import queries as q
 
@@ -66,6 +67,10 @@ CASES = {
     "order_rate_alerts": order_rate.ORDER_RATE_ALERTS_SQL,
     "product_affinity": baskets.PRODUCT_AFFINITY_SQL,
     "segment_migration": migration.SEGMENT_MIGRATION_SQL,
+    "repeat_purchase_curve": repurchase.REPEAT_PURCHASE_CURVE_SQL,
+    "gateway_products": repurchase.GATEWAY_PRODUCTS_SQL,
+    "reorder_reminders": repurchase.REORDER_REMINDERS_SQL,
+    "revenue_restatement": restatement.REVENUE_RESTATEMENT_SQL,
 }
 
 
