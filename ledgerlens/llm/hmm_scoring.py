@@ -31,7 +31,7 @@ from ledgerlens.llm.language_id import held_out
 from ledgerlens.session import materialize
 
 STATES = 8
-SENT_WORDS = 1_000_000
+SENT_WORDS = 500_000
 BATCH_CHARACTERS = 16_000_000
 TOKENS_AT_ONCE = 400_000
 # Words in a row of expected counts on their way to the model, rows added up by one task, and rare words in a group.
