@@ -13,6 +13,7 @@ reloaded model scores exactly like the one that was saved.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -27,6 +28,7 @@ from ledgerlens.functions.ordering import exact_quantiles, with_positions
 from ledgerlens.operators.features import GAPS_CTE, ORDERS_CTE, customer_features, features_cte, ntz_literal
 from ledgerlens.operators.cleaning import CLEAN_LINES_CTE
 from ledgerlens.schema import CHURN_FEATURES, FEATURE_COLUMNS
+from ledgerlens.session import materialize
 
 LOGISTIC = "logistic"
 FOREST = "random_forest"
@@ -219,7 +221,7 @@ def fit_churn_model(
     prep = prep or fit_preprocessing(rows, standardize=(kind == LOGISTIC))
     sql = prep.transformer()
     assembler = VectorAssembler(
-        inputCols=[f"x_{c}" for c in CHURN_FEATURES], outputCol="features", handleInvalid="keep"
+        inputCols=[f"x_{c}" for c in prep.features], outputCol="features", handleInvalid="keep"
     )
     weighted = rows.withColumn(
         "weight", F.when(F.col("churn") == 1, F.lit(weights[1])).otherwise(F.lit(weights[0]))
@@ -351,6 +353,42 @@ def report_rows(model_name: str, counts: dict[tuple[int, int], int]) -> list[tup
 REPORT_SCHEMA = "model string, label string, precision double, recall double, f1 double, support bigint"
 
 
+def churn_backtest(tx: DataFrame, days: int = 90) -> DataFrame:
+    """How well the churn model would have ranked customers at past cutoffs, ``days`` apart.
+
+    Customers churn when they buy nothing in the ``days`` after a cutoff. The logistic model that
+    scores a cutoff is fitted on the cutoff before it, whose outcome was known by then, and a
+    feature without any value there is left out. ``roc_auc`` is null when either has one class only.
+    """
+    spark = tx.sparkSession
+    first, last = tx.agg(F.min("invoice_ts"), F.max("invoice_ts")).first()
+    rows, earlier = [], None
+    if last is not None:
+        end = dt.datetime.combine(last.date(), dt.time()) + dt.timedelta(days=1)
+        # The cutoffs after the first line, oldest first; their number depends on the calendar alone.
+        steps = range(-((first - end) // dt.timedelta(days=days)) - 1, 0, -1)
+        for cutoff in (end - dt.timedelta(days=days * k) for k in steps):
+            known = tx.filter(F.col("invoice_ts") < ntz_literal(cutoff + dt.timedelta(days=days)))
+            current = materialize(churn_matrix(churn_dataset(known, cutoff)))
+            customers, rate = current.agg(F.count("*"), F.avg("churn")).first()
+            if earlier is not None and customers:
+                rows.append((cutoff, customers, rate, _later_auc(earlier, current)))
+            earlier = current if customers else None
+    return spark.createDataFrame(rows, "cutoff timestamp_ntz, customers bigint, churn_rate double, roc_auc double")
+
+
+def _later_auc(earlier: DataFrame, current: DataFrame) -> float | None:
+    """Area under the ROC curve on ``current`` of the logistic model fitted on ``earlier``."""
+    if earlier.select("churn").distinct().count() < 2:
+        return None
+    medians = training_medians(earlier)
+    features = [c for c in CHURN_FEATURES if medians[c] is not None]
+    means, stds = training_moments(Preprocessing(medians).apply(earlier.select(*features)), features)
+    model = fit_churn_model(earlier, LOGISTIC, prep=Preprocessing(medians, means, stds, features))
+    scored = score(model, current).join(current.select("customer_id", "churn"), "customer_id")
+    return roc_auc(scored).first()["roc_auc"]
+
+
 # --- the experiment -----------------------------------------------------------------------
 
 

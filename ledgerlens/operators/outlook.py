@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import finite_or_null, money_sum
+from ledgerlens.functions.expressions import finite_or_null, money_sum, month_index, month_start
 from ledgerlens.operators.churn import load_churn_model, ordered_split, score
 from ledgerlens.operators.features import customer_features, ntz_literal
+from ledgerlens.operators.segments import rfm_segments
 from ledgerlens.schema import CHURN_FEATURES
 from ledgerlens.session import materialize
 
 HIGH_RISK = 0.7
+FORECAST_MONTHS = 3
 SPEND_FEATURES = ["frequency", "monetary", "recency", "customer_lifetime_days"]
 
 
@@ -67,3 +72,48 @@ def customer_value_forecast(tx: DataFrame, churn: DataFrame, cutoff, fraction: f
     model = GeneralizedLinearRegression(family="poisson", link="log", labelCol="relative", predictionCol="expected", maxIter=100, tol=1e-8)
     fitted = model.fit(train.withColumn("relative", F.col("future_revenue") / usual))
     return fitted.transform(rows).select(*result, (F.col("expected") * usual).alias("predicted_revenue"))
+
+
+def _months_before(day: dt.date, months: int) -> dt.date:
+    at = day.year * 12 + day.month - 1 - months
+    return dt.date(at // 12, at % 12 + 1, 1)
+
+
+def segment_revenue_forecast(tx: DataFrame, lessons: int = 3) -> DataFrame:
+    """Monthly revenue of each RFM segment for three months from two origins: the latest month and three months earlier.
+
+    Segments are those at the origin, from earlier lines alone. A segment is expected to earn its
+    mean monthly revenue of the three months before, times a share: halfway between 1 and the share of such
+    a mean that it went on to earn after up to ``lessons`` earlier origins, as so few lessons mislead if
+    taken in full. The later origin has no actual revenue yet.
+    """
+    span, schema = FORECAST_MONTHS, "origin date, segment string, month date, actual_revenue double, predicted_revenue double"
+    first, last = tx.agg(F.min(month_start("invoice_ts")), F.max(month_start("invoice_ts"))).first()
+    if last is None:
+        return tx.sparkSession.createDataFrame([], schema)
+    origins = [o for k in range(lessons + 2) if (o := _months_before(last, span * k)) > first]
+    if not origins:
+        return tx.sparkSession.createDataFrame([], schema)
+    monthly = materialize(tx.groupBy("customer_id", month_start("invoice_ts").alias("month")).agg(money_sum("revenue").alias("revenue")))
+
+    def at(origin: dt.date) -> DataFrame:
+        known = tx.filter(F.col("invoice_ts") < ntz_literal(origin))
+        named = rfm_segments(materialize(customer_features(known, origin))).select("customer_id", "segment")
+        # Months count from the origin: 1 to 3 follow it, 0 to -2 come before.
+        near = monthly.withColumn("ahead", month_index("month", F.lit(origin))).filter(F.col("ahead").between(1 - span, span))
+        earned = [F.sum(F.when(F.col("ahead") == k, F.col("revenue"))).alias(f"m{k}") for k in range(1, span + 1)]
+        before = F.sum(F.when(F.col("ahead") < 1, F.col("revenue"))).alias("before")
+        totals = named.join(near, "customer_id", "left").groupBy("segment").agg(before, *earned)
+        amounts = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in totals.columns[1:]]
+        return totals.select(F.lit(origin).alias("origin"), "segment", *amounts)
+
+    segments = materialize(reduce(DataFrame.unionByName, map(at, origins)))
+    earlier = Window.partitionBy("segment").orderBy("origin").rowsBetween(-lessons, -1)
+    after = sum((F.col(f"m{k}") for k in range(2, span + 1)), F.col("m1"))
+    kept = (1 + F.coalesce(F.try_divide(F.sum(after).over(earlier), F.sum("before").over(earlier)), F.lit(1.0))) / 2
+    months = F.explode(F.array(*[F.struct(F.lit(k - 1).alias("n"), F.col(f"m{k}").alias("revenue")) for k in range(1, span + 1)]))
+    return segments.withColumn("kept", kept).filter(F.col("origin").isin(origins[:2])).select("*", months.alias("m")).select(
+        "origin", "segment", F.add_months("origin", F.col("m.n")).alias("month"),
+        F.when(F.col("origin") < F.lit(last), F.col("m.revenue")).alias("actual_revenue"),
+        (F.col("before") / span * F.col("kept")).alias("predicted_revenue"),
+    )

@@ -1,4 +1,4 @@
-"""The two end-to-end jobs: the retail batch and the temporal churn job.
+"""The end-to-end jobs: the retail batch, the dashboard tables made from its results, and the temporal churn job.
 
 Each run writes its tables into a new folder under the output root and, once
 everything is written, appends one row to ``<root>/runs_log`` naming that folder.
@@ -13,10 +13,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import money_sum
+from ledgerlens.operators import analyses, cohorts, reports, segments
 from ledgerlens.operators.churn import (
     FOREST,
     LOGISTIC,
@@ -117,6 +119,55 @@ def retail_batch_job(
     )
 
 
+class MissingResultsError(RuntimeError):
+    """The batch job has not left the results that the dashboard needs."""
+
+
+def dashboard_refresh(spark: SparkSession, batch_root: str, out_root: str) -> DataFrame:
+    """Compute and save the dashboard's tables from the latest batch results; returns each table's name and rows.
+
+    A refresh replaces all tables of the one before as a whole. Missing results are an error,
+    except that without a churn dataset the two churn tables are left out.
+    """
+    source = latest_run(spark, batch_root, "retail_batch_job")
+    if source is None:
+        raise MissingResultsError(f"no finished batch run under {batch_root}")
+
+    def saved(name: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{source}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    found = {name: saved(name) for name in ("clean_transactions", "rfm_segments", "customer_clusters", "cohort_retention", "churn_dataset")}
+    missing = [name for name, df in found.items() if df is None and name != "churn_dataset"]
+    if missing:
+        raise MissingResultsError(f"{source} lacks {', '.join(missing)}")
+    tx, rfm, clusters, retention, churn = found.values()
+    tables = {
+        "kpi_summary": reports.kpi_summary(tx),
+        "monthly_revenue": analyses.monthly_revenue(tx),
+        "top_countries": reports.top_countries(tx),
+        "daily_activity": reports.daily_activity(tx),
+        "top_product_variants": reports.top_product_variants(tx),
+        "segment_revenue": segments.segment_revenue(rfm),
+        "segment_profile": segments.segment_profile(rfm, digits=1),
+        "segment_radar": segments.segment_radar(rfm),
+        "cluster_profile": reports.cluster_profile(clusters, digits=1),
+        "cluster_boxplot": reports.cluster_boxplot(clusters),
+        "cohort_matrix": cohorts.cohort_matrix(retention),
+        "retention_curve": cohorts.retention_curve(retention),
+    }
+    if churn is not None:
+        tables |= {"churn_summary": reports.churn_summary(churn), "churn_histograms": reports.churn_histograms_global_cap(churn)}
+    run = new_run(out_root)
+    counts = [(name, _save(df, run.table(name)).count()) for name, df in tables.items()]
+    publish(spark, run, "dashboard_refresh")
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 def temporal_churn_job(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     """Cutoff, labelled data, split, two models, evaluation, selection, refit, save.
 
@@ -141,7 +192,9 @@ def temporal_churn_job(spark: SparkSession, raw: DataFrame, out_root: str) -> Da
 __all__ = [
     "BATCH_TABLES",
     "ChurnDataError",
+    "MissingResultsError",
     "RunFolder",
+    "dashboard_refresh",
     "latest_run",
     "publish",
     "retail_batch_job",

@@ -16,6 +16,7 @@ from ledgerlens.operators import (
     analyses,
     approx,
     baskets,
+    categories,
     churn,
     cleaning,
     clustering,
@@ -407,6 +408,14 @@ def customer_value_forecast(spark, data_dir):
     return outlook.customer_value_forecast(tx, churn.churn_dataset(tx, cutoff), cutoff)
 
 
+def churn_backtest(spark, data_dir):
+    return churn.churn_backtest(_write(_tx(spark, data_dir), "backtest_lines"))
+
+
+def segment_revenue_forecast(spark, data_dir):
+    return outlook.segment_revenue_forecast(_write(_tx(spark, data_dir), "forecast_lines"))
+
+
 # --- products, returns and customer alerts -----------------------------------------------
 
 
@@ -423,6 +432,10 @@ def product_recommendations(spark, data_dir):
     return baskets.product_recommendations(tx, churn.resolve_cutoff(tx))
 
 
+def product_categories(spark, data_dir):
+    return categories.product_categories(_tx(spark, data_dir))
+
+
 def order_rate_alerts(spark, data_dir):
     return order_rate.order_rate_alerts(features.order_rollup(_tx(spark, data_dir)))
 
@@ -560,3 +573,9 @@ def retail_batch_job(spark, data_dir):
     return jobs.retail_batch_job(spark, read_invoice_lines(spark, data_dir), new_work_dir(spark, "retail_batch"))
 
 
+
+
+def dashboard_refresh(spark, data_dir):
+    batch = new_work_dir(spark, "retail_batch")
+    jobs.retail_batch_job(spark, read_invoice_lines(spark, data_dir), batch)
+    return jobs.dashboard_refresh(spark, batch, new_work_dir(spark, "dashboard"))

@@ -45,6 +45,23 @@ def test_retail_batch_job(spark, raw, scratch):
     assert same_rows(spark.read.parquet(f"{rerun}/customer_features"), spark.read.parquet(f"{run}/customer_features"))
 
 
+    refreshed = {r["table_name"]: r["row_count"] for r in jobs.dashboard_refresh(spark, root, f"{scratch}/dashboard").collect()}
+    assert len(refreshed) == 14 and refreshed["kpi_summary"] == 1 and refreshed["churn_summary"] == 2
+    shown = jobs.latest_run(spark, f"{scratch}/dashboard", "dashboard_refresh")
+    revenue = [spark.read.parquet(f"{shown}/{t}").agg(F.sum(c)).first()[0] for t, c in (("monthly_revenue", "revenue"), ("daily_activity", "revenue"))]
+    assert revenue == pytest.approx([totals["revenue"]] * 2)
+
+
+def test_dashboard_needs_the_batch_results(spark, raw, scratch):
+    with pytest.raises(jobs.MissingResultsError, match="no finished batch run"):
+        jobs.dashboard_refresh(spark, f"{scratch}/nothing", f"{scratch}/dashboard")
+    run = jobs.new_run(f"{scratch}/partial")
+    cleaning.clean_transactions(raw).write.parquet(run.table("clean_transactions"))
+    jobs.publish(spark, run, "retail_batch_job")
+    with pytest.raises(jobs.MissingResultsError, match="rfm_segments, customer_clusters, cohort_retention"):
+        jobs.dashboard_refresh(spark, f"{scratch}/partial", f"{scratch}/dashboard")
+
+
 def test_temporal_churn_job(spark, raw, scratch):
     result = jobs.temporal_churn_job(spark, raw, f"{scratch}/churn").collect()
     assert sorted(r["model"] for r in result) == ["logistic", "random_forest"]
