@@ -131,3 +131,20 @@ def test_sweep_with_sampled_silhouette_picks_planted_k(spark):
     e = {r["k"]: r["silhouette"] for r in exact.collect()}
     a = {r["k"]: r["silhouette"] for r in sampled.collect()}
     assert all(abs(e[k] - a[k]) < 0.02 for k in e)
+
+
+def test_several_clusterings_are_scored_in_one_comparison(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(0, 1, (90, 2))
+    x[60:] = x[:30]  # copies, and points that differ by little
+    x[60:75] += 1e-7
+    labels = np.stack([np.arange(90) % 2, np.arange(90) % 3], axis=1)
+    rows = [(i, *map(float, x[i]), *map(int, labels[i])) for i in range(90)]
+    points = spark.createDataFrame(rows, "customer_id long, x double, y double, a int, b int")
+    got = {r["customer_id"]: r["s"] for r in clustering._silhouettes(points, ["x", "y"], ["a", "b"], block_size=20).collect()}
+    dist = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    for i in range(90):
+        for j, own in enumerate(labels[i]):
+            mean = [dist[i, labels[:, j] == c].sum() / ((labels[:, j] == c).sum() - (c == own)) for c in range(j + 2)]
+            a, b = mean[own], min(m for c, m in enumerate(mean) if c != own)
+            assert got[i][j] == pytest.approx((b - a) / max(a, b), abs=1e-12)
