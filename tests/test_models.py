@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn, clustering
+from ledgerlens.operators.forest import fit_forest
 from ledgerlens.schema import CHURN_FEATURES
 
 
@@ -148,3 +149,14 @@ def test_several_clusterings_are_scored_in_one_comparison(spark):
             mean = [dist[i, labels[:, j] == c].sum() / ((labels[:, j] == c).sum() - (c == own)) for c in range(j + 2)]
             a, b = mean[own], min(m for c, m in enumerate(mean) if c != own)
             assert got[i][j] == pytest.approx((b - a) / max(a, b), abs=1e-12)
+
+
+def test_forest_splits_large_nodes_together_and_ranks_as_well(spark, scratch):
+    matrix = _planted_matrix(spark).cache()
+    prep, settings = churn.fit_preprocessing(matrix, standardize=False), churn.ForestSettings(num_trees=12, max_depth=8)
+    for branch_rows in (50, 1000):
+        model = fit_forest(matrix, prep.features, prep.expressions(), {0: 1.0, 1: 1.0}, settings, branch_rows)
+        assert all((len(top) > 1) == (branch_rows == 50) for top in model.tops)
+        assert churn.feature_importance(model, spark).first()["feature"] == "frequency"
+        scored = churn.score(model, matrix).join(matrix, "customer_id")
+        assert scored.count() == 400 and churn.roc_auc(scored).first()["roc_auc"] > 0.99
