@@ -87,3 +87,16 @@ def test_shared_edge_histogram_equals_numpy(spark):
         want, _ = np.histogram(np.array([r[2] for r in rows if r[1] == status]), bins=edges)
         assert part["count"].tolist() == want.tolist()
         assert np.allclose(part["bin_lo"], edges[:-1]) and np.allclose(part["bin_hi"], edges[1:])
+
+
+def test_small_tables_stay_in_few_partitions(tied, spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        got = with_positions(tied, [F.asc("v"), F.asc("id")]).select("id", "v", "position")
+        assert got.rdd.getNumPartitions() <= 8
+        rows = sorted(got.collect(), key=lambda r: r["position"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r["position"] for r in rows] == list(range(1, 1501))
+    assert [(r["v"], r["id"]) for r in rows] == sorted((r["v"], r["id"]) for r in rows)
