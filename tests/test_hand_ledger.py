@@ -180,3 +180,9 @@ def test_elapsed_days_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["d"] == 1 and row["f"] == pytest.approx(26 / 24)
+
+
+def test_audit_deals_lines_out_before_it_groups_them(raw):
+    plan = cleaning.cleaning_audit(raw)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange hashpartitioning(invoice_no") :]
+    assert "Aggregate" not in below
