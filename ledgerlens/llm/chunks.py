@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 SPACE_IN_RUN = re.compile(r"\s \s|\s \Z")
 BOUNDARY = re.compile(r"(?<=\S)(?= )|(?= \S)")
 LONGEST_KEPT = 64
-MOST_KEPT = 800_000
+MOST_KEPT = 200_000
 
 
 def special_tokens(tokenizer_json: str) -> dict[str, int]:
@@ -86,10 +86,10 @@ def slices(lengths: Iterable[int], most: int = 4_000_000) -> Iterator[tuple[int,
         yield start, end
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text_column: int = 1) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text_column: int = 1, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that only some megabytes of text become Python strings at a time."""
     for batch in batches:
-        for start, end in slices(pc.binary_length(batch.column(text_column)).to_pylist()):
+        for start, end in slices(pc.binary_length(batch.column(text_column)).to_pylist(), most):
             yield batch.slice(start, end - start)
 
 

@@ -111,7 +111,7 @@ def tokenized_pieces(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=2_000_000):
             texts, out = batch.column(1).to_pylist(), []
             for row, ids in enumerate(encoder.encode(texts)):
                 ids += SEPARATOR
