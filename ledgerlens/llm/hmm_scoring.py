@@ -88,7 +88,10 @@ class Model:
 
     def emissions(self, rare: np.ndarray, sent: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Emission probabilities of the frequent words ``sent`` and then of those with the expected counts ``rare``."""
-        return (np.vstack([self.counts[sent], rare]) + 1 / STATES) / self.sizes
+        out = np.vstack([self.counts[sent], rare], dtype=np.float64)
+        out += 1 / STATES
+        out /= self.sizes
+        return out
 
 
 class Texts:
@@ -126,8 +129,10 @@ class Texts:
         out[self.order] = np.bincount(self.text, weights=np.log10(scale[:, 0]), minlength=len(out))
         return out
 
-    def expected(self, model: Model, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions."""
+    def expected(
+        self, model: Model, emissions: np.ndarray, emitted: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions; the last are added to ``emitted``, if given."""
         later = emissions[self.symbols]
         ahead, scale = self.forward(model, later)
         later /= scale
@@ -141,8 +146,10 @@ class Texts:
         previous = np.arange(first, len(later)) - np.repeat(self.active[:-1], self.active[1:])
         moves = ahead[previous].T @ later[first:] * model.moves
         ahead *= back
-        emitted = [np.bincount(self.symbols, weights=ahead[:, k], minlength=len(emissions)) for k in range(STATES)]
-        return ahead[:first].sum(0), moves, np.stack(emitted, axis=1)
+        emitted = np.zeros(emissions.shape) if emitted is None else emitted
+        for k in range(STATES):
+            emitted[:, k] += np.bincount(self.symbols, weights=ahead[:, k], minlength=len(emissions))
+        return ahead[:first].sum(0), moves, emitted
 
 
 def encode_texts(given: DataFrame, known: list[bytes]) -> DataFrame:
@@ -307,10 +314,12 @@ def train(encoded: DataFrame, first: Model, counted: DataFrame, distinct: int, r
             model, number = current.value, batch["batch"][0].as_py()
             sent, rare, rows, parts = open_batch(batch, counted)
             emissions = model.emissions(rare, sent)
+            del rare  # as large as the emissions
             start, moves, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros(emissions.shape)
             for symbols, lengths in parts:
-                for total, part in zip((start, moves, emitted), Texts(symbols, lengths).expected(model, emissions)):
+                for total, part in zip((start, moves), Texts(symbols, lengths).expected(model, emissions, emitted)):
                     total += part
+            del emissions
             # The moves, starts and totals follow the frequent words.
             numbers = np.r_[sent, size : size + STATES + 2]
             sums, rare = np.vstack([emitted[: len(sent)], moves, start, emitted.sum(0)]), emitted[len(sent) :]
@@ -326,6 +335,9 @@ def train(encoded: DataFrame, first: Model, counted: DataFrame, distinct: int, r
         counted = materialize(result.filter("kind <> 'sent'"))
         result.unpersist()
         current.unpersist()
+        # Spark drops the files of finished rounds once nothing on the driver refers to them any more.
+        del pairs, result
+        context._jvm.System.gc()
         moves, start = sums[size:-2] + 0.1, sums[-2] + 0.1
         model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), sums[:size].astype(np.float32), sums[-1], distinct)
     return model, counted
