@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 SPACE_IN_RUN = re.compile(r"\s \s|\s \Z")
 BOUNDARY = re.compile(r"(?<=\S)(?= )|(?= \S)")
 LONGEST_KEPT = 64
-MOST_KEPT = 200_000
+MOST_KEPT = 400_000
 
 
 def special_tokens(tokenizer_json: str) -> dict[str, int]:

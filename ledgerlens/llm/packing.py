@@ -28,6 +28,7 @@ from ledgerlens.session import materialize
 SEPARATOR = np.array([0], dtype="<u4").tobytes()
 OPEN_PER_TASK = 200_000
 JOINED = 200
+ENCODED_AT_ONCE = 50
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -44,7 +45,9 @@ class Encoder:
         self.table = ChunkTable(self._encode_chunks)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The tokenizer's results take some hundred bytes a token, so only a few exist at a time.
+        groups = (texts[start : start + ENCODED_AT_ONCE] for start in range(0, len(texts), ENCODED_AT_ONCE))
+        return [np.array(e.ids, dtype="<u4") for g in groups for e in self.tokenizer.encode_batch_fast(g, add_special_tokens=False)]
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         # Chunks that start with a space and a visible character are encoded some hundred at a time and cut by their bytes.
