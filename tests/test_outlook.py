@@ -88,3 +88,12 @@ def test_reports_of_an_empty_ledger_are_empty(spark, nothing):
         churn.churn_backtest(nothing), outlook.segment_revenue_forecast(nothing), categories.product_categories(nothing),
     ]
     assert [r.count() for r in reports] == [0] * len(reports)
+
+
+def test_outreach_does_not_read_the_ledger_again_for_its_result(spark, scratch):
+    lines = cleaning.clean_transactions(read_invoice_lines(spark, data("sf0.01")))
+    matrix = churn.churn_matrix(churn.churn_dataset(lines)).cache()
+    path = churn.ChurnExperiment(matrix, forest=churn.ForestSettings(num_trees=5, max_depth=3)).save(f"{scratch}/model")
+    offered = outlook.churn_outreach(lines, path)
+    assert lines.inputFiles() and not set(lines.inputFiles()) & set(offered.inputFiles())
+    assert offered.count() == lines.select("customer_id").distinct().count()
