@@ -91,7 +91,8 @@ def test_reports_of_an_empty_ledger_are_empty(spark, nothing):
 
 
 def test_outreach_does_not_read_the_ledger_again_for_its_result(spark, scratch):
-    lines = cleaning.clean_transactions(read_invoice_lines(spark, data("sf0.01")))
+    cleaning.clean_transactions(read_invoice_lines(spark, data("sf0.01"))).write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
     matrix = churn.churn_matrix(churn.churn_dataset(lines)).cache()
     path = churn.ChurnExperiment(matrix, forest=churn.ForestSettings(num_trees=5, max_depth=3)).save(f"{scratch}/model")
     offered = outlook.churn_outreach(lines, path)
