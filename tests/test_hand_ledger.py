@@ -186,3 +186,14 @@ def test_audit_deals_lines_out_before_it_groups_them(raw):
     plan = cleaning.cleaning_audit(raw)._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.index("Exchange hashpartitioning(invoice_no") :]
     assert "Aggregate" not in below
+
+
+def test_dealt_lines_are_moved_once_for_repeats_and_orders(spark, capsys):
+    # Made up for the test: a repeated line and another one of the same invoice.
+    line = ("1", "A", "MUG", 2, dt.datetime(2020, 1, 1, 9), 1.5, 7, "X")
+    raw = spark.createDataFrame([line, line, ("1", "B", *line[2:])], LEDGER_SCHEMA)
+    orders = features.order_rollup(cleaning.clean_transactions(raw, dealt=True))
+    capsys.readouterr()
+    orders.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [tuple(r)[3:] for r in orders.collect()] == [(6.0, 4)]
