@@ -1,5 +1,7 @@
 """Model building blocks on small inputs with known answers, and planted signal."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +162,13 @@ def test_forest_splits_large_nodes_together_and_ranks_as_well(spark, scratch):
         assert churn.feature_importance(model, spark).first()["feature"] == "frequency"
         scored = churn.score(model, matrix).join(matrix, "customer_id")
         assert scored.count() == 400 and churn.roc_auc(scored).first()["roc_auc"] > 0.99
+
+
+def test_both_churn_models_are_fitted_at_the_same_time(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, *rng.normal(i % 2, 1, len(CHURN_FEATURES)).tolist(), i % 2) for i in range(100)]
+    matrix = spark.createDataFrame(rows, "customer_id long, " + ", ".join(f"{c} double" for c in CHURN_FEATURES) + ", churn int")
+    both, fit = threading.Barrier(2, timeout=60), churn.fit_churn_model
+    monkeypatch.setattr(churn, "fit_churn_model", lambda *given: (both.wait(), fit(*given))[1])
+    experiment = churn.ChurnExperiment(matrix, forest=churn.ForestSettings(num_trees=5))
+    assert {r["model"] for r in experiment.roc_table().collect()} == {churn.LOGISTIC, churn.FOREST}
