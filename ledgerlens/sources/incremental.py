@@ -90,20 +90,26 @@ class IncrementalLedger:
         """Append the clean lines of the given loads that the table doesn't hold yet."""
         landed = F.col("ingest_ts")
         since, until = ntz_literal(dates[0]), ntz_literal(dates[-1] + dt.timedelta(days=1))
+        month = F.date_format("invoice_ts", "yyyy-MM").alias("trade_month")
         batch = (
             raw.filter((landed >= since) & (landed < until))
             .filter(F.to_date("ingest_ts").isin(dates))
             .filter(line_is_sale())
-            .groupBy(*LEDGER_COLUMNS)
-            .agg(F.min(F.to_date("ingest_ts")).alias("load_date"))
-            .withColumn("revenue", (F.col("quantity") * F.col("unit_price")).cast("double"))
-            .withColumn("trade_month", F.date_format("invoice_ts", "yyyy-MM"))
+            .select(*LEDGER_COLUMNS, F.to_date("ingest_ts").alias("load_date"), F.lit(False).alias("known"))
         )
         existing = read_or_empty(self.spark, self.lines_path, LINES_SCHEMA)
-        months = [r["trade_month"] for r in batch.select("trade_month").distinct().collect()]
-        current = existing.filter(F.col("trade_month").isin(months)).select(*LEDGER_COLUMNS, "trade_month")
-        cond = [batch[c].eqNullSafe(current[c]) for c in LEDGER_COLUMNS + ["trade_month"]]
-        batch = batch.join(current, on=cond, how="left_anti")
+        months = [r["trade_month"] for r in batch.select(month).distinct().collect()]
+        current = existing.filter(F.col("trade_month").isin(months)).select(*LEDGER_COLUMNS, "load_date", F.lit(True).alias("known"))
+        # Repeats in the loads and in the table are found in one shuffle. It keeps the lines of an
+        # invoice together, also in the files, so that they can be rolled up where they are read.
+        batch = (
+            batch.unionByName(current)
+            .repartition("customer_id", "invoice_no")
+            .groupBy(*LEDGER_COLUMNS)
+            .agg(F.min("load_date").alias("load_date"), F.max("known").alias("known"))
+            .filter("not known")
+            .select("*", (F.col("quantity") * F.col("unit_price")).cast("double").alias("revenue"), month)
+        )
         checkpoint_root(self.spark)
         added = batch.select(*CLEAN_WITH_LOAD, "trade_month").checkpoint(eager=True)
         added.write.mode("append").partitionBy("trade_month").parquet(self.lines_path)
@@ -154,7 +160,7 @@ class FeatureTable:
         """Replace the rows of customers with new lines; refresh every recency.
 
         The touched customers' features are recomputed from their full clean
-        history (a semi-join on customer), all other rows are carried over,
+        history (a semi-join of their orders), all other rows are carried over,
         and recency is measured from the latest clean line so far plus a day.
         """
         latest = clean.agg(F.max("invoice_ts")).first()[0]
@@ -162,8 +168,7 @@ class FeatureTable:
             return
         end = ntz_literal(latest + dt.timedelta(days=1))
         touched = added.select("customer_id").distinct()
-        history = clean.join(touched, on="customer_id", how="left_semi")
-        fresh = customer_features(history, end_date=end)
+        fresh = customer_features(clean, end_date=end, customers=touched)
         old = self.table()
         merged = fresh if old is None else old.join(touched, on="customer_id", how="left_anti").unionByName(fresh)
         merged = merged.withColumn("recency", elapsed_days_floor("last_purchase", end))

@@ -73,3 +73,14 @@ def test_features_after_a_stop_between_lines_and_log(spark, raw, scratch):
     ledger.write_lines(raw, [last])
     table = incremental_features(spark, raw, root)
     assert same_rows(table, customer_features(clean_transactions(raw)))
+
+
+def test_lines_of_an_invoice_stay_in_one_file_of_their_month(spark, raw, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        IncrementalLedger(spark, scratch).run(raw, loads_per_commit=1000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    lines = spark.read.parquet(f"{scratch}/lines").withColumn("file", F.input_file_name())
+    files = lines.groupBy("customer_id", "invoice_no", "trade_month").agg(F.countDistinct("file").alias("n"))
+    assert files.filter("n > 1").isEmpty()
