@@ -33,7 +33,8 @@ from ledgerlens.session import materialize
 STATES = 8
 SENT_WORDS = 500_000
 BATCH_CHARACTERS = 16_000_000
-TOKENS_AT_ONCE = 400_000
+TOKENS_AT_ONCE = 300_000
+PICKED_AT_ONCE = 50_000
 # Words in a row of expected counts on their way to the model, rows added up by one task, and rare words in a group.
 ROW_WORDS = 1 << 14
 ROWS_AT_ONCE = 64
@@ -144,7 +145,11 @@ class Texts:
             np.matmul(later[a : a + m], turned, out=back[before : before + m])
         first = active[0]
         previous = np.arange(first, len(later)) - np.repeat(self.active[:-1], self.active[1:])
-        moves = ahead[previous].T @ later[first:] * model.moves
+        moves = np.zeros((STATES, STATES))
+        # In pieces, as picking the tokens before copies them.
+        for a in range(0, len(previous), PICKED_AT_ONCE):
+            moves += ahead[previous[a : a + PICKED_AT_ONCE]].T @ later[first + a : first + a + PICKED_AT_ONCE]
+        moves *= model.moves
         ahead *= back
         emitted = np.zeros(emissions.shape) if emitted is None else emitted
         for k in range(STATES):
